@@ -51,7 +51,7 @@ def day_first_date(text) -> Column:
         t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"),
         F.concat(F.lit("20"), F.substring(t, 7, 2), F.lit("-"), F.substring(t, 4, 2), F.lit("-"), F.substring(t, 1, 2)),
     )
-    return F.try_to_date(F.coalesce(long_form, short_form), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.coalesce(long_form, short_form), "yyyy-MM-dd")
 
 
 def next_weekday(d) -> Column:
@@ -75,4 +75,4 @@ def kickoff_date(text, season_start) -> Column:
     start = _col(season_start).cast("int")
     year = F.when(month.cast("int") >= SEASON_START_MONTH, start).otherwise(start + 1)
     iso = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month, F.lit("-"), day)
-    return F.when(ok, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
