@@ -1,44 +1,87 @@
 """Distributed global ranking.
 
-A ``row_number()`` over a window with no partition key sorts every row in one task. Here rows are first
-placed in buckets by value ranges of the leading sort key (boundaries from an approximate quantile pass),
-ranked inside each bucket in parallel, and shifted by the row count of all earlier buckets. Bucket
-assignment is a pure function of the row, so re-running a lost task gives the same ranks; rows with equal
-leading keys share a bucket, so ties are ordered by the remaining keys exactly as a global sort would.
+A ``row_number()`` over a window with no partition key sorts every row in one task. Here rows are placed in
+buckets by ranges of the whole sort key, ranked inside each bucket in parallel, and shifted by the row count
+of all earlier buckets. The range boundaries are cut from a bounded random sample of the sort keys (the same
+idea as Spark's range partitioner), taken over the full composite key, so many rows sharing a leading value
+still spread over several buckets. Bucket assignment is a pure function of the row, so a lost task that is
+re-run assigns the same ranks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SAMPLES_PER_BUCKET = 40
+SAMPLE_SEED = 17
+
+
+@dataclass(frozen=True)
+class Key:
+    """One sort column: ``name`` ascending or descending, nulls first (ascending) or last (descending)."""
+
+    name: str
+    descending: bool = False
+
+    def order(self) -> Column:
+        c = F.col(self.name)
+        return c.desc_nulls_last() if self.descending else c.asc_nulls_first()
+
+
+def _bucket_key(df: DataFrame, keys: list[Key]) -> Column:
+    """A struct whose natural order agrees with the sort order (descending numbers are negated)."""
+    fields = []
+    for i, k in enumerate(keys):
+        c = F.col(k.name)
+        dtype = df.schema[k.name].dataType.typeName()
+        if k.descending:
+            if dtype not in ("double", "float", "integer", "long", "short", "decimal"):
+                raise ValueError(f"descending ranking needs a numeric column, got {k.name}: {dtype}")
+            c = -c
+        fields.append(c.alias(f"k{i}"))
+    return F.struct(*fields)
+
+
+def _cuts(df: DataFrame, key: Column, buckets: int) -> list[tuple]:
+    """``buckets - 1`` boundary keys from a sample of at most about ``SAMPLES_PER_BUCKET * buckets`` rows."""
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return []
+    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
+    sample = [tuple(r[0]) for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=SAMPLE_SEED).collect()]
+    sample = sorted(sample, key=lambda t: tuple((v is not None, v) for v in t))
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    cuts = [sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)]
+    return sorted(set(cuts), key=lambda t: tuple((v is not None, v) for v in t))
+
 
-def global_rank(
-    df: DataFrame,
-    lead: str,
-    descending: bool,
-    tie_breakers: list[Column],
-    name: str = "rank",
-    buckets: int | None = None,
-) -> DataFrame:
-    """Add ``name``: 1-based position of each row in the order (``lead``, then ``tie_breakers``)."""
+def global_rank(df: DataFrame, keys: list[Key], name: str = "rank", buckets: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in the order given by ``keys``."""
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(lead, probs, 0.001))) if probs else []
-    key = F.col(lead)
-    if descending:
-        bucket = sum((key < F.lit(b)).cast("int") for b in cuts) if cuts else F.lit(0)
+    key = _bucket_key(df, keys)
+    cuts = _cuts(df, key, buckets)
+    key_type = df.select(key.alias("_k")).schema["_k"].dataType
+    if cuts:
+        literals = [
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, key_type.fields)]) for cut in cuts
+        ]
+        bucket = sum(F.coalesce((key > lit).cast("int"), F.lit(0)) for lit in literals)
     else:
-        bucket = sum((key > F.lit(b)).cast("int") for b in cuts) if cuts else F.lit(0)
+        bucket = F.lit(0)
     tagged = df.withColumn("_bucket", bucket.cast("int"))
     counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per bucket: at most ``buckets`` rows, so the running offset is computed in a single small task.
+    # At most ``buckets`` rows, so this running offset runs in one small task and is broadcast back.
     offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_bucket", "_offset")
-    lead_order = key.desc() if descending else key.asc()
-    w = Window.partitionBy("_bucket").orderBy(lead_order, *tie_breakers)
+    w = Window.partitionBy("_bucket").orderBy(*[k.order() for k in keys])
     ranked = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
         name, (F.col("_offset") + F.row_number().over(w)).cast("int")
     )
