@@ -46,10 +46,15 @@ def latest_snapshot(quotes: DataFrame, as_of=None) -> DataFrame:
     back on (venue, snapshot_id); it has one row per venue.
     """
     seen = quotes if as_of is None else quotes.where(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
-    current = seen.groupBy("venue").agg(
+    return latest_snapshot_rows(seen).where(F.col("event_name").isNotNull())
+
+
+def latest_snapshot_rows(quotes: DataFrame) -> DataFrame:
+    """All rows of each venue's current snapshot, empty-snapshot markers included."""
+    current = quotes.groupBy("venue").agg(
         F.max(F.struct("captured_at", "snapshot_id")).getField("snapshot_id").alias("snapshot_id")
     )
-    return seen.join(current, ["venue", "snapshot_id"], "left_semi").where(F.col("event_name").isNotNull())
+    return quotes.join(current, ["venue", "snapshot_id"], "left_semi")
 
 
 def commission_attach(quotes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -117,6 +122,6 @@ def display_odds(quotes: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "with_match_key", "quote_dedupe", "snapshots", "latest_snapshot", "commission_attach", "priced",
+    "with_match_key", "quote_dedupe", "snapshots", "latest_snapshot", "latest_snapshot_rows", "commission_attach", "priced",
     "book_rows", "current_book", "quote_rejects", "net_odds_table", "display_odds", "decimal_value",
 ]

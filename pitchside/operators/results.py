@@ -119,18 +119,28 @@ def quarantine(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
 
 
-def accepted_matches(checked: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Accepted lines with translated names; per match key the smallest ``line_id`` wins.
-
-    The winner is a ``min`` over a struct, so it is pre-aggregated per task and exact whatever the order.
-    """
+def accepted_lines(checked: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Accepted lines with translated team names."""
     ok = checked.where(F.col("reason").isNull()).select(
         "line_id", "league", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals"
     )
-    one = earliest_per_key(translate_teams(ok, aliases), MATCH_KEY, ["line_id"])
+    return translate_teams(ok, aliases)
+
+
+def first_per_match(lines: DataFrame) -> DataFrame:
+    """Per match key the accepted line with the smallest ``line_id``, with the result from the goals.
+
+    The winner is a ``min`` over a struct, so it is pre-aggregated per task and exact whatever the order.
+    """
+    one = earliest_per_key(lines, MATCH_KEY, ["line_id"])
     return one.withColumn("result", result_from_goals("home_goals", "away_goals"))
 
 
+def accepted_matches(checked: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Accepted, translated lines; per match key the smallest ``line_id`` wins."""
+    return first_per_match(accepted_lines(checked, aliases))
+
+
 def stored_match_keys(history: DataFrame, aliases: DataFrame) -> DataFrame:
     """Keys of stored matches after trimming and translating their names, as incoming lines are."""
     keys = history.select(
