@@ -62,7 +62,7 @@ def next_weekday(d) -> Column:
 def kickoff_time(text) -> Column:
     """``HH:MM`` from fixture page time text ``DD.MM. HH:MM``; NULL for other text such as ``Postp.``."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{2}\.[0-9]{2}\. [0-9]{2}:[0-9]{2}$"), F.substring(t, 9, 5))
+    return F.when(t.rlike(r"^[0-9]{2}\.[0-9]{2}\. [0-9]{2}:[0-9]{2}$"), F.substring(t, 8, 5))
 
 
 def kickoff_date(text, season_start) -> Column:

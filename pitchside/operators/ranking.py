@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchside.session import checkpoint_root
+
 SAMPLES_PER_BUCKET = 40
 SAMPLE_SEED = 17
 
@@ -64,6 +66,10 @@ def global_rank(df: DataFrame, keys: list[Key], name: str = "rank", buckets: int
     """Add ``name``: the 1-based position of each row in the order given by ``keys``."""
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read by the count, the sample and the ranking itself: write it once to the shared
+    # checkpoint folder instead of recomputing it three times.
+    checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
     key = _bucket_key(df, keys)
     cuts = _cuts(df, key, buckets)
     key_type = df.select(key.alias("_k")).schema["_k"].dataType

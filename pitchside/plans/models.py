@@ -23,18 +23,32 @@ WDW_CLASSES = {"h": 2, "d": 0, "a": 1}
 PREDICTION_KEY = ["league", "match_date", "kickoff", "home_team", "away_team"]
 
 
-def features_frame(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
-    clean = history.clean_history(t.match_history(spark, base))
-    fixtures = fx.upcoming_fixtures(t.fixture_lists(spark, base), t.team_aliases(spark, base), as_of, days)
+def features_of_tables(
+    match_history: DataFrame, fixture_lists: DataFrame, aliases: DataFrame, as_of=fx.DEFAULT_AS_OF,
+    days: int = fx.DEFAULT_DAYS,
+) -> DataFrame:
+    """The feature table of the given stored history and fixture lists."""
+    clean = history.clean_history(match_history)
+    fixtures = fx.upcoming_fixtures(fixture_lists, aliases, as_of, days)
     timeline = fx.match_timeline(clean, fixtures)
     return ft.feature_table(timeline, teams.team_dictionary(clean, fixtures))
 
 
+def features_frame(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
+    return features_of_tables(
+        t.match_history(spark, base), t.fixture_lists(spark, base), t.team_aliases(spark, base), as_of, days
+    )
+
+
 def stored_features(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the feature table partitioned by league under ``out`` and return it read back."""
+    return store_features(spark, features_frame(spark, base), out)
+
+
+def store_features(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     path = f"{out}/features"
     (
-        features_frame(spark, base)
+        features
         .repartition("league")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -116,7 +130,11 @@ def _model_rows(rows: DataFrame) -> DataFrame:
 def train_models(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Fit and store every league's models; returns (league, market, model, feature, coefficient)."""
     out = out or run_folder(spark, "models")
-    features = stored_features(spark, base, out)
+    return train_on(spark, stored_features(spark, base, out), out)
+
+
+def train_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
+    """Fit every league's models on a stored feature table and write the coefficients under ``out``."""
     selected = ft.feature_selection(ft.feature_correlation(features)).select("league", "market", "ordinal", "feature")
     # At most leagues x 3 markets x 51 candidates rows.
     chosen: dict[tuple[str, str], list[tuple[int, str]]] = {}
@@ -185,8 +203,14 @@ def fixture_predictions(spark: SparkSession, base: str, out: str | None = None)
     """Labels and probabilities of every warm-up-qualified fixture in a league with fitted models, written as
     the wide predictions table under ``out``."""
     out = out or run_folder(spark, "fixture_predictions")
-    coefficients = train_models(spark, base, out)
-    fixtures = spark.read.parquet(f"{out}/features").where(F.col("played") == 0)
+    return predict_on(spark, stored_features(spark, base, out), out)
+
+
+def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
+    """Train on a stored feature table, predict its fixture rows and write them under ``out/predictions``,
+    replacing only the leagues present."""
+    coefficients = train_on(spark, features, out)
+    fixtures = features.where(F.col("played") == 0)
     probs = model_probabilities(fixtures, coefficients, PREDICTION_KEY)
     wide = probs.select(
         *PREDICTION_KEY,
@@ -195,8 +219,13 @@ def fixture_predictions(spark: SparkSession, base: str, out: str | None = None)
         F.when(F.col("p_ou25") >= 0.5, "O").otherwise("U").alias("ou25"),
         "h_prob", "d_prob", "a_prob",
     ).where(F.col("h_prob").isNotNull() & F.col("p_dc").isNotNull() & F.col("p_ou25").isNotNull())
-    wide.write.mode("overwrite").parquet(f"{out}/predictions")
-    return spark.read.parquet(f"{out}/predictions")
+    (
+        wide.repartition("league").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("league").parquet(f"{out}/predictions")
+    )
+    leagues = features.select("league").distinct()
+    stored = spark.read.parquet(f"{out}/predictions").join(leagues, "league", "left_semi")
+    return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 
 def score_fixtures(spark: SparkSession, base: str) -> DataFrame:
@@ -226,3 +255,27 @@ def model_accuracy(spark: SparkSession, base: str, out: str | None = None) -> Da
         F.avg((predicted == F.col("label")).cast("double")).alias("train_accuracy"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def refresh_incremental(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Ingest newly landed result files, then rebuild features, models and predictions only for the leagues
+    the new matches touch. Untouched leagues keep their stored predictions (dynamic partition overwrite).
+
+    Returns the refreshed leagues' predictions.
+    """
+    from pitchside.plans.results import results_ingest
+
+    store = store or run_folder(spark, "refresh")
+    appended = results_ingest(spark, base, store=f"{store}/ingest")
+    touched = appended.select("league").distinct()
+    stored = t.match_history(spark, base).join(touched, "league", "left_semi")
+    new_rows = appended.select(
+        F.xxhash64("league", "match_date", "home_team", "away_team").alias("match_id"),
+        "league", "season", "match_date", F.lit(None).cast("string").alias("kickoff"), "home_team", "away_team",
+        F.col("home_goals").cast("string").alias("home_goals"), F.col("away_goals").cast("string").alias("away_goals"),
+        F.current_timestamp().alias("ingested_at"),
+    )
+    history_now = stored.select(*new_rows.columns).unionByName(new_rows)
+    fixtures = t.fixture_lists(spark, base).join(touched, "league", "left_semi")
+    features = features_of_tables(history_now, fixtures, t.team_aliases(spark, base))
+    return predict_on(spark, store_features(spark, features, store), store)

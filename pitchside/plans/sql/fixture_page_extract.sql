@@ -24,7 +24,7 @@ SELECT p.page_id, p.event_no, p.league,
        CASE WHEN ok THEN try_cast(
            lpad(CAST(CASE WHEN CAST(substr(t, 4, 2) AS INTEGER) >= 7 THEN season_start ELSE season_start + 1 END AS VARCHAR), 4, '0')
            || '-' || substr(t, 4, 2) || '-' || substr(t, 1, 2) AS DATE) END AS match_date,
-       CASE WHEN ok THEN substr(t, 9, 5) END AS kickoff,
+       CASE WHEN ok THEN substr(t, 8, 5) END AS kickoff,
        coalesce(ah.team, p.h) AS home_team, coalesce(aa.team, p.a) AS away_team
 FROM parsed p
 LEFT JOIN aliases ah ON ah.league = p.league AND ah.alias = p.h

@@ -38,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; set one up only for local sessions that lack it."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
