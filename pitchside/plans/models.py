@@ -279,3 +279,59 @@ def refresh_incremental(spark: SparkSession, base: str, store: str | None = None
     fixtures = t.fixture_lists(spark, base).join(touched, "league", "left_semi")
     features = features_of_tables(history_now, fixtures, t.team_aliases(spark, base))
     return predict_on(spark, store_features(spark, features, store), store)
+
+
+BTTS_HIDDEN = (16, 8)
+
+
+def train_btts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per league a small feed-forward network (51 scaled inputs, two hidden layers, 2 outputs) predicting
+    whether both teams score, fitted on the training rows with Spark ML's multilayer perceptron.
+
+    Each league's fit is a distributed job over that league's rows; the fits are submitted from a few
+    driver threads so leagues train side by side. Weights are stored per league under ``out/btts``.
+    Returns per league the layer sizes, the number of weights and the share of training rows classified
+    correctly.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    out = out or run_folder(spark, "train_btts")
+    features = stored_features(spark, base, out)
+    train = split_rows(features).where(F.col("split") == "train").select(
+        "league", F.col("btts").cast("double").alias("label"), *ft.CANDIDATES
+    )
+    train = train.repartition("league").cache()
+    # One row per league: bounded by the number of leagues.
+    leagues = sorted(r[0] for r in train.select("league").distinct().collect())
+    layers = [len(ft.CANDIDATES), *BTTS_HIDDEN, 2]
+
+    def fit(league: str):
+        rows = train.where(F.col("league") == league)
+        pipeline = Pipeline(stages=[
+            VectorAssembler(inputCols=ft.CANDIDATES, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            MultilayerPerceptronClassifier(layers=layers, maxIter=60, seed=2, blockSize=128),
+        ])
+        model = pipeline.fit(rows)
+        scored = model.transform(rows)
+        accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        weights = model.stages[-1].weights.toArray().tolist()
+        return league, weights, accuracy
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        fitted = list(pool.map(fit, leagues))
+    train.unpersist()
+    layer_text = "-".join(str(n) for n in layers)
+    summary = spark.createDataFrame(
+        [(lg, layer_text, len(w), float(a) if a is not None else None) for lg, w, a in fitted],
+        "league string, layers string, weights int, train_accuracy double",
+    )
+    stored = spark.createDataFrame(
+        [(lg, i, float(v)) for lg, w, _ in fitted for i, v in enumerate(w)], "league string, idx int, weight double"
+    )
+    stored.write.mode("overwrite").parquet(f"{out}/btts")
+    return summary
