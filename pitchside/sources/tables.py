@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Dimension tables of fixed size (19 leagues, about two thousand aliases, one row per venue). Only these
-# are broadcast by hint; every table that grows with the data is joined by shuffle or by AQE's measured choice.
+# are broadcast by hint, and only while their estimated size stays under BROADCAST_LIMIT_BYTES; every table
+# that grows with the data is joined by shuffle or by AQE's measured choice.
 FIXED_TABLES = ("leagues", "team_aliases", "commission_rates")
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 def table_path(base: str, name: str) -> str:
@@ -23,9 +25,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and the projected columns)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def dimension(df: DataFrame) -> DataFrame:
-    """Mark a fixed-size dimension table (see ``FIXED_TABLES``) for a broadcast join."""
-    return F.broadcast(df)
+    """Mark a dimension table (see ``FIXED_TABLES``) for a broadcast join when its estimated size is under
+    ``BROADCAST_LIMIT_BYTES``; a larger one is joined by shuffle like any other table."""
+    if estimated_bytes(df) <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(df)
+    return df
 
 
 def leagues(spark: SparkSession, base: str) -> DataFrame:
