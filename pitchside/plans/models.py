@@ -304,7 +304,9 @@ def train_btts(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     train = split_rows(features).where(F.col("split") == "train").select(
         "league", F.col("btts").cast("double").alias("label"), *ft.CANDIDATES
     )
-    train = train.repartition("league").cache()
+    # Cached as read (not regrouped by league): each league's fit scans its rows across all partitions, so a
+    # league with a large share of the rows is still spread over many tasks.
+    train = train.cache()
     # One row per league: bounded by the number of leagues.
     leagues = sorted(r[0] for r in train.select("league").distinct().collect())
     layers = [len(ft.CANDIDATES), *BTTS_HIDDEN, 2]
