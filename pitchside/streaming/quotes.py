@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchside.operators import arbitrage, quotes as qt
+from pitchside.operators import arbitrage, cycles, quotes as qt
 from pitchside.sources import store as st
 
 STATE = "state"
 PUBLISHED = "published"
+ALERTS = "alerts"
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -55,13 +56,30 @@ def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     return qt.latest_snapshot_rows(rows)
 
 
+def batch_alerts(previous: DataFrame, batch: DataFrame, rates: DataFrame, threshold: float) -> DataFrame:
+    """Alerts of the polls in ``batch``, replayed in arrival order on top of the previous state: one cycle per
+    poll of the batch that changes its venue's book, as the batch replay of all polls would emit them.
+
+    The state holds each venue's current snapshot, which is all the replay needs to decide whether a later
+    poll is newer; the state's own cycles were emitted by earlier batches and are left out.
+    """
+    combined = previous.unionByName(batch).dropDuplicates(["quote_id"])
+    new_polls = batch.select(F.col("snapshot_id").alias("cycle")).distinct()
+    return cycles.alerts(combined, rates, threshold).join(new_polls, "cycle", "left_semi")
+
+
 def apply_quote_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, rates: DataFrame | None = None
+    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, rates: DataFrame | None = None,
+    alert_threshold: float | None = None,
 ) -> None:
     """One micro-batch: merge into the snapshot state and, with ``rates``, re-publish the opportunity tables
-    priced on the new state. Both are written as the version of ``batch_id``."""
+    priced on the new state; with ``alert_threshold`` also write the alerts of the batch's polls. All are
+    written as the version of ``batch_id``, so a replayed batch rewrites them."""
     state_root = f"{root}/{STATE}"
     previous = latest_before(spark, state_root, batch_id, batch.schema)
+    if rates is not None and alert_threshold is not None:
+        alerts = batch_alerts(previous, batch, rates, alert_threshold)
+        st.write_batch(alerts, f"{root}/{ALERTS}", str(batch_id))
     current = merge_snapshots(previous, batch)
     st.write_batch(current.coalesce(1), state_root, str(batch_id))
     if rates is not None:
@@ -79,13 +97,17 @@ def run_quote_stream(
     checkpoint: str,
     rates: DataFrame | None = None,
     files_per_trigger: int = 1,
+    alert_threshold: float | None = None,
 ) -> None:
     """Process every quote file landed in ``source`` (oldest first) and stop; a later call with the same
-    ``checkpoint`` resumes after the last committed batch."""
+    ``checkpoint`` resumes after the last committed batch. Files are expected in arrival order of their polls
+    when alerts are wanted, since alerts replay polls in that order."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
     listed_rates = rates.cache() if rates is not None else None
     query = (
-        stream.writeStream.foreachBatch(lambda df, bid: apply_quote_batch(spark, df, bid, root, listed_rates))
+        stream.writeStream.foreachBatch(
+            lambda df, bid: apply_quote_batch(spark, df, bid, root, listed_rates, alert_threshold)
+        )
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -100,3 +122,8 @@ def current_snapshot_rows(spark: SparkSession, root: str, schema: StructType) ->
 
 def published_opportunities(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return latest(spark, f"{root}/{PUBLISHED}", schema)
+
+
+def streamed_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert written so far, all batches."""
+    return spark.read.parquet(f"{root}/{ALERTS}").drop("batch")
