@@ -23,6 +23,14 @@ WDW_CLASSES = {"h": 2, "d": 0, "a": 1}
 PREDICTION_KEY = ["league", "match_date", "kickoff", "home_team", "away_team"]
 
 
+def spread_by_league(df: DataFrame, order: str) -> DataFrame:
+    """Range-partition by (league, ``order``) before a league-partitioned write: each league's rows are spread
+    over several tasks and files in proportion to its size, so a league holding a large share of the rows is
+    not written by one task, and no task writes a file for every league."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "league", order)
+
+
 def features_of_tables(
     match_history: DataFrame, fixture_lists: DataFrame, aliases: DataFrame, as_of=fx.DEFAULT_AS_OF,
     days: int = fx.DEFAULT_DAYS,
@@ -48,8 +56,7 @@ def stored_features(spark: SparkSession, base: str, out: str) -> DataFrame:
 def store_features(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     path = f"{out}/features"
     (
-        features
-        .repartition("league")
+        spread_by_league(features, "match_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("league")
@@ -85,10 +92,13 @@ def train_score_split(spark: SparkSession, base: str) -> DataFrame:
 
 def balanced_rows(train: DataFrame) -> DataFrame:
     """SMOTE-balanced training rows of the two oversampled markets (wdw over its three classes, dc over two),
-    stacked with a ``market`` column and the class as ``label``."""
-    wdw = md.smote(train, ["league"], "wdw_class", ft.CANDIDATES, "match_id").withColumnRenamed("wdw_class", "label")
-    dc = md.smote(train, ["league"], "dc", ft.CANDIDATES, "match_id").withColumnRenamed("dc", "label")
-    return wdw.withColumn("market", F.lit("wdw")).unionByName(dc.withColumn("market", F.lit("dc")))
+    stacked with a ``market`` column and the class as ``label``. Both markets are balanced in one pass, with
+    (market, league) as the group."""
+    stacked = train.select(F.lit("wdw").alias("market"), "league", F.col("wdw_class").alias("label"), "match_id",
+                           *ft.CANDIDATES).unionByName(
+        train.select(F.lit("dc").alias("market"), "league", F.col("dc").alias("label"), "match_id", *ft.CANDIDATES)
+    )
+    return md.smote(stacked, ["market", "league"], "label", ft.CANDIDATES, "match_id")
 
 
 def smote_balance(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -136,6 +146,9 @@ def train_models(spark: SparkSession, base: str, out: str | None = None) -> Data
 def train_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     """Fit every league's models on a stored feature table and write the coefficients under ``out``."""
     selected = ft.feature_selection(ft.feature_correlation(features)).select("league", "market", "ordinal", "feature")
+    # The selected inputs are stored with the models, so scoring uses the columns the models were fitted on.
+    selected.write.mode("overwrite").parquet(f"{out}/selected_features")
+    selected = spark.read.parquet(f"{out}/selected_features")
     # At most leagues x 3 markets x 51 candidates rows.
     chosen: dict[tuple[str, str], list[tuple[int, str]]] = {}
     for r in selected.collect():
@@ -220,7 +233,7 @@ def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
         "h_prob", "d_prob", "a_prob",
     ).where(F.col("h_prob").isNotNull() & F.col("p_dc").isNotNull() & F.col("p_ou25").isNotNull())
     (
-        wide.repartition("league").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        spread_by_league(wide, "match_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("league").parquet(f"{out}/predictions")
     )
     leagues = features.select("league").distinct()
@@ -316,7 +329,7 @@ def train_btts(spark: SparkSession, base: str, out: str | None = None) -> DataFr
         pipeline = Pipeline(stages=[
             VectorAssembler(inputCols=ft.CANDIDATES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            MultilayerPerceptronClassifier(layers=layers, maxIter=60, seed=2, blockSize=128),
+            MultilayerPerceptronClassifier(layers=layers, maxIter=40, seed=2, blockSize=128),
         ])
         model = pipeline.fit(rows)
         scored = model.transform(rows)

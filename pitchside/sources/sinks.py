@@ -16,7 +16,7 @@ def replace_fixture_store(spark: SparkSession, fixtures: DataFrame, store: str |
     """Replace the league-partitioned fixture store with ``fixtures`` and return the stored rows."""
     store = store or f"{run_folder(spark, 'fixtures')}/store"
     (
-        fixtures.repartition("league")
+        fixtures.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "league", "match_date")
         .sortWithinPartitions("league", "match_date", "kickoff")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
