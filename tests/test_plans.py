@@ -30,3 +30,18 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_fixture_window_filter_is_pushed_to_the_scan(spark, sf_small):
     text = plan_text(odds.latest_snapshot(spark, sf_small, as_of="2019-07-02 00:00:00"))
     assert "PushedFilters: [IsNotNull(received_at), LessThanOrEqual(received_at" in text
+
+
+def _exchanges(df):
+    import re
+
+    df.write.format("noop").mode("overwrite").save()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobinPartitioning)", text))
+
+
+def test_form_windows_shuffle_once_per_grouping(spark, sf_small):
+    """De-duplication, the team partitioning (all lags and season sums share it) and the fold back to matches:
+    three exchanges; the two season rolling means add one each."""
+    assert _exchanges(football.venue_lags(spark, sf_small)) <= 3
+    assert _exchanges(football.rolling_goals(spark, sf_small)) <= 5

@@ -1,6 +1,7 @@
 """Properties: exact distributed ranking, idempotent stores, balanced classes and a fit that recovers a planted
 signal."""
 
+import datetime as dt
 import random
 
 import numpy as np
@@ -66,3 +67,37 @@ def test_logistic_fit_recovers_a_planted_signal(spark):
     assert abs(got["x1"] - 1.2) < 0.2
     assert abs(got["x2"] + 0.4) < 0.1
     assert abs(got["(intercept)"] - 0.5) < 0.3
+
+
+def _form_rows(history):
+    from pitchside.operators import form, history as hist
+
+    folded = form.match_form(hist.clean_history(history))
+    cols = [c for c in folded.columns if c not in ("played", "kickoff")]
+    return {r.match_id: tuple(r) for r in folded.select(*cols).collect()}
+
+
+def test_form_features_ignore_partitioning(spark, sf_small):
+    from pitchside.sources import tables as t
+
+    history = t.match_history(spark, sf_small)
+    assert _form_rows(history) == _form_rows(history.repartition(7, "home_team").sortWithinPartitions("match_id"))
+
+
+def test_form_features_ignore_later_results(spark, sf_small):
+    """A match's features use earlier matches only: rewriting every result after a cut date leaves the
+    features of matches up to that date unchanged."""
+    from pitchside.sources import tables as t
+
+    history = t.match_history(spark, sf_small)
+    cut = dt.date(2017, 1, 1)
+    flipped = history.withColumn(
+        "home_goals", F.when(F.col("match_date") > F.lit(cut), F.col("away_goals")).otherwise(F.col("home_goals"))
+    ).withColumn(
+        "away_goals", F.when(F.col("match_date") > F.lit(cut), F.lit("0")).otherwise(F.col("away_goals"))
+    )
+    dates = {r.match_id: r.match_date for r in history.select("match_id", "match_date").collect()}
+    before, after = _form_rows(history), _form_rows(flipped)
+    early = [m for m in before if dates[m] <= cut]
+    assert early
+    assert all(before[m] == after[m] for m in early)
