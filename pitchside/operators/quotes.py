@@ -38,15 +38,21 @@ def snapshots(quotes: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshot(quotes: DataFrame, as_of=None) -> DataFrame:
+def latest_snapshot(quotes: DataFrame, as_of=None, max_age_minutes: int | None = None) -> DataFrame:
     """Rows of each venue's current snapshot: greatest ``captured_at``, ties by greatest ``snapshot_id``.
 
     Marker rows of empty snapshots take part in choosing the snapshot but are not returned. With ``as_of``
-    only rows received by then are seen. The per-venue choice is an aggregate (map-side combined) joined
-    back on (venue, snapshot_id); it has one row per venue.
+    only rows received by then are seen. A failed poll leaves the previous snapshot current indefinitely;
+    with ``max_age_minutes`` (and ``as_of``) a venue whose current snapshot was captured longer ago than that
+    drops out instead of offering stale prices. The per-venue choice is an aggregate (map-side combined)
+    joined back on (venue, snapshot_id); it has one row per venue.
     """
     seen = quotes if as_of is None else quotes.where(F.col("received_at") <= F.lit(as_of).cast("timestamp"))
-    return latest_snapshot_rows(seen).where(F.col("event_name").isNotNull())
+    current = latest_snapshot_rows(seen).where(F.col("event_name").isNotNull())
+    if max_age_minutes is not None and as_of is not None:
+        oldest = F.lit(as_of).cast("timestamp") - F.make_dt_interval(mins=F.lit(max_age_minutes))
+        current = current.where(F.col("captured_at") >= oldest)
+    return current
 
 
 def latest_snapshot_rows(quotes: DataFrame) -> DataFrame:

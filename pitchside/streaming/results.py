@@ -2,20 +2,25 @@
 
 Each micro-batch holds whole files (a file's header travels with its lines). The batch's rejected lines go to
 the quarantine and its accepted, translated lines to an append-only log, each as the folder of its batch id,
-so a replayed batch rewrites its own folders and never duplicates. The appended matches are then re-derived
-from the whole log (per match the smallest line id, minus matches already stored) and published as the version
-of that batch. Deriving from the log rather than appending per batch keeps the result equal to a one-shot
-ingest over all lines whatever the batching: a later batch can hold an earlier line of a match.
+so a replayed batch rewrites its own folders and never duplicates.
+
+A later batch can hold an earlier line of a match already appended, so a match's row can change. Each batch
+therefore writes a delta with the current winner (smallest line id in the whole log) of every match key it
+touches, minus matches already stored, and readers take per match the row of the newest delta that touched it
+(merge on read). A batch costs work in proportion to the keys it touches; the final view equals a one-shot
+ingest over all lines whatever the batching.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside.operators import results as rs
 from pitchside.sources import store as st
-from pitchside.streaming.quotes import latest
+
+DELTAS = "appended_deltas"
 
 
 def apply_results_batch(
@@ -26,9 +31,12 @@ def apply_results_batch(
     st.write_batch(rs.quarantine(checked), f"{root}/quarantine", str(batch_id))
     accepted = rs.accepted_lines(checked, aliases)
     st.write_batch(accepted, f"{root}/accepted", str(batch_id))
+    touched = spark.read.schema(accepted.schema).parquet(f"{root}/accepted/batch={batch_id}").select(
+        *rs.MATCH_KEY
+    ).distinct()
     log = spark.read.schema(accepted.schema).parquet(f"{root}/accepted")
-    appended = rs.new_matches(rs.first_per_match(log), stored_keys)
-    st.write_batch(appended, f"{root}/appended", str(batch_id))
+    winners = rs.first_per_match(log.join(touched, rs.MATCH_KEY, "left_semi"))
+    st.write_batch(rs.new_matches(winners, stored_keys), f"{root}/{DELTAS}", str(batch_id))
 
 
 def run_results_stream(
@@ -58,6 +66,11 @@ def run_results_stream(
     query.awaitTermination()
 
 
-def appended_matches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The matches appended so far: the latest published version."""
-    return latest(spark, f"{root}/appended", schema)
+def appended_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The matches appended so far: per match the row of the newest delta that touched it."""
+    deltas = spark.read.parquet(f"{root}/{DELTAS}")
+    rest = [c for c in rs.INGEST_COLUMNS if c not in rs.MATCH_KEY]
+    newest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in rest])).alias("_n")
+    return deltas.groupBy(*rs.MATCH_KEY).agg(newest).select(
+        *rs.MATCH_KEY, *[F.col(f"_n.{c}").alias(c) for c in rest]
+    ).select(*rs.INGEST_COLUMNS)

@@ -64,7 +64,6 @@ def test_results_stream_equals_batch_ingest(spark, sf_small, tmp_path):
     for wave in (files[half:], files[:half]):
         lines.where(F.col("file_path").isin(wave)).repartition(2, "file_path").write.mode("append").parquet(source)
         sr.run_results_stream(spark, source, lines.schema, root, checkpoint, leagues, aliases, history)
-    schema = results.results_ingest(spark, sf_small, store=str(tmp_path / "batch")).schema
-    streamed = sorted(map(tuple, sr.appended_matches(spark, root, schema).collect()), key=str)
+    streamed = sorted(map(tuple, sr.appended_matches(spark, root).collect()), key=str)
     batch = sorted(map(tuple, results.results_ingest(spark, sf_small, store=str(tmp_path / "batch2")).collect()), key=str)
     assert streamed == batch

@@ -104,6 +104,11 @@ def test_latest_snapshot_rules(spark):
     assert sorted(r.quote_id for r in quotes.latest_snapshot(df).collect()) == [4, 5]
     as_of = quotes.latest_snapshot(df, as_of="2019-07-01 10:30:00").collect()
     assert sorted(r.quote_id for r in as_of) == [1, 4, 5]
+    # Snapshots captured more than 20 minutes before as_of are stale and drop out.
+    fresh = quotes.latest_snapshot(df, as_of="2019-07-01 10:30:00", max_age_minutes=20).collect()
+    assert fresh == []
+    recent = quotes.latest_snapshot(df, as_of="2019-07-01 10:30:00", max_age_minutes=45).collect()
+    assert sorted(r.quote_id for r in recent) == [1, 4, 5]
 
 
 def test_grid_blocks_and_prices(spark):
