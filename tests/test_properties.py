@@ -101,3 +101,81 @@ def test_form_features_ignore_later_results(spark, sf_small):
     early = [m for m in before if dates[m] <= cut]
     assert early
     assert all(before[m] == after[m] for m in early)
+
+
+def test_back_back_hedge_pays_the_same_either_way(spark, sf_medium):
+    """With ``ratio`` home stake per unit of away stake, the home-win and away-win payoffs agree up to the
+    rounding of the ratio, and the profit is that payoff per 100 staked."""
+    from pitchside.operators import arbitrage, quotes
+    from pitchside.sources import tables as t
+
+    book = quotes.current_book(t.odds_quotes(spark, sf_medium), t.commission_rates(spark, sf_medium))
+    pairs = arbitrage.back_back(book).join(
+        book.select("match_key", F.col("venue").alias("home_venue"), F.col("home_net").alias("p_h"),
+                    F.col("back_win").alias("w_h"), F.col("back_lose").alias("l_h")), ["match_key", "home_venue"]
+    ).join(
+        book.select("match_key", F.col("venue").alias("away_venue"), F.col("away_net").alias("p_a"),
+                    F.col("back_win").alias("w_a"), F.col("back_lose").alias("l_a")), ["match_key", "away_venue"]
+    ).collect()
+    assert pairs
+    for r in pairs:
+        home_wins = r.p_h * r.w_h * r.ratio - r.l_a
+        away_wins = r.p_a * r.w_a - r.ratio * r.l_h
+        assert abs(home_wins - away_wins) <= 1e-4 * (1 + r.ratio) * (1 + r.p_h + r.l_h)
+        assert abs(home_wins * 100 / (r.ratio + 1) - r.profit) <= 0.05 + 1e-9
+
+
+def _py_net(text):
+    if text is None:
+        return None
+    s = text.strip()
+    if "/" in s:
+        n, _, m = s.partition("/")
+        if n.isdigit() and m.isdigit() and int(m) > 0:
+            return int(n) / int(m)
+        return None
+    try:
+        d = float(s)
+    except ValueError:
+        return None
+    if not all(c.isdigit() or c == "." for c in s) or s.count(".") > 1 or s in (".",) or s.endswith("."):
+        return None
+    return d - 1 if d >= 1.01 else None
+
+
+def _py_key(name):
+    import re
+
+    m = re.search(r"(?i) vs? ", name)
+    if not m:
+        return None
+
+    def last(part):
+        tokens = [x for x in re.split(r"[ ./\-]", part) if x]
+        return tokens[-1][:1].upper() + tokens[-1][1:].lower() if tokens else ""
+
+    joiner = " v(+) " if "/" in name else " v "
+    return last(name[: m.start()]) + joiner + last(name[m.end():])
+
+
+def test_prices_and_keys_match_a_plain_python_version(spark):
+    from pitchside.functions.names import match_key
+    from pitchside.functions.odds import net_odds
+
+    rnd = random.Random(11)
+    prices = [f"{rnd.randint(0, 20)}/{rnd.randint(0, 12)}" for _ in range(150)]
+    prices += [f"{rnd.uniform(0.5, 30):.2f}" for _ in range(150)]
+    prices += [" 2.1 ", "1.01", "1.00", "SUSP", "evs", "", "1/0", "3.", ".5", "2..1", None]
+    first = ["A.", "Alan", "ANA", "Ó'Brien", "Jun", "Lee-Park", "Ames/Bell", "x"]
+    last = ["Smith", "Lee-Park", "Cole/Dunn", "Ekström", "ÇELFORD", "o'neil"]
+    seps = [" v ", " vs ", " VS ", " Vs ", " - ", " v. "]
+    names = [f"{rnd.choice(first)} {rnd.choice(last)}{rnd.choice(seps)}{rnd.choice(first)} {rnd.choice(last)}"
+             for _ in range(300)]
+    df = spark.createDataFrame([(p,) for p in prices], "p string")
+    got = [r[0] for r in df.select(net_odds("p")).collect()]
+    for p, g in zip(prices, got):
+        want = _py_net(p)
+        assert (g is None and want is None) or abs(g - want) < 1e-12, p
+    nf = spark.createDataFrame([(n,) for n in names], "n string")
+    keys = [r[0] for r in nf.select(match_key("n")).collect()]
+    assert keys == [_py_key(n) for n in names]
