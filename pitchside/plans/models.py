@@ -7,7 +7,6 @@ it run once per job and later stages start from stored files instead of a long l
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,7 +208,7 @@ def model_probabilities(rows: DataFrame, coefficients: DataFrame, keys: list[str
 
 def _wdw_label() -> F.Column:
     h, d, a = F.col("h_prob"), F.col("d_prob"), F.col("a_prob")
-    return F.when((h >= d) & (h >= a), "H").when(d >= a, "X").otherwise("A")
+    return F.when((h >= d) & (h >= a), md.WDW_LABELS[2]).when(d >= a, md.WDW_LABELS[0]).otherwise(md.WDW_LABELS[1])
 
 
 def fixture_predictions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -228,8 +227,8 @@ def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     wide = probs.select(
         *PREDICTION_KEY,
         _wdw_label().alias("wdw"),
-        F.when(F.col("p_dc") >= 0.5, "12").otherwise("1X").alias("dc"),
-        F.when(F.col("p_ou25") >= 0.5, "O").otherwise("U").alias("ou25"),
+        F.when(F.col("p_dc") >= 0.5, md.DC_LABELS[1]).otherwise(md.DC_LABELS[0]).alias("dc"),
+        F.when(F.col("p_ou25") >= 0.5, md.OU25_LABELS[1]).otherwise(md.OU25_LABELS[0]).alias("ou25"),
         "h_prob", "d_prob", "a_prob",
     ).where(F.col("h_prob").isNotNull() & F.col("p_dc").isNotNull() & F.col("p_ou25").isNotNull())
     (
@@ -260,7 +259,10 @@ def model_accuracy(spark: SparkSession, base: str, out: str | None = None) -> Da
     rows = spark.read.parquet(f"{out}/training_rows")
     probs = model_probabilities(rows, coefficients, ["row_id", "league", "market", "label"])
     predicted = (
-        F.when(F.col("market") == "wdw", F.when(_wdw_label() == "H", 2).when(_wdw_label() == "X", 0).otherwise(1))
+        F.when(
+            F.col("market") == "wdw",
+            F.when(_wdw_label() == md.WDW_LABELS[2], 2).when(_wdw_label() == md.WDW_LABELS[0], 0).otherwise(1),
+        )
         .when(F.col("market") == "dc", (F.col("p_dc") >= 0.5).cast("int"))
         .otherwise((F.col("p_ou25") >= 0.5).cast("int"))
     )
