@@ -56,6 +56,17 @@ def clean_history(history: DataFrame) -> DataFrame:
     return one.withColumn("result", result_from_goals("home_goals", "away_goals")).drop("ingested_at")
 
 
+def counted_names(history: DataFrame) -> DataFrame:
+    """League and team names of the rows that count as played matches (whole-number goals).
+
+    De-duplication keeps one of several records with the same league, date and teams, so it never changes
+    which names occur: team numbering can use this filter alone, without the de-duplicating shuffle of the
+    whole history.
+    """
+    ok = whole_number("home_goals").isNotNull() & whole_number("away_goals").isNotNull()
+    return history.where(ok).select("league", "home_team", "away_team")
+
+
 def history_with_stats(history: DataFrame) -> DataFrame:
     """Clean history that also carries the per-side match statistics (shots, shots on target, corners)."""
     stats = ["home_shots", "away_shots", "home_on_target", "away_on_target", "home_corners", "away_corners"]

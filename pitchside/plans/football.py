@@ -185,7 +185,8 @@ def upcoming_fixture_form(
 
 
 def team_dictionary(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
-    return teams.team_dictionary(clean_history(spark, base), upcoming(spark, base, as_of, days))
+    names = history.counted_names(t.match_history(spark, base))
+    return teams.team_dictionary(names, upcoming(spark, base, as_of, days))
 
 
 def team_encode(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:

@@ -38,7 +38,7 @@ def features_of_tables(
     clean = history.clean_history(match_history)
     fixtures = fx.upcoming_fixtures(fixture_lists, aliases, as_of, days)
     timeline = fx.match_timeline(clean, fixtures)
-    return ft.feature_table(timeline, teams.team_dictionary(clean, fixtures))
+    return ft.feature_table(timeline, teams.team_dictionary(history.counted_names(match_history), fixtures))
 
 
 def features_frame(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
