@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +38,19 @@ def ingest_lines(
 ) -> DataFrame:
     """Validate ``lines``, quarantine the rejected ones and append the accepted matches that are neither in
     ``history`` nor appended before, as batch ``batch`` of ``store``. Returns the rows of this batch."""
-    checked = rs.check_lines(lines, leagues)
-    st.write_batch(rs.quarantine(checked), f"{store}/quarantine", batch)
-    candidates = rs.accepted_matches(checked, aliases)
-    earlier = appended_history(spark, store, candidates.select(*rs.INGEST_COLUMNS).schema).where(
-        F.col("batch") != batch
-    )
-    stored = rs.stored_match_keys(history, aliases).unionByName(earlier.select(*rs.MATCH_KEY))
-    new = rs.new_matches(candidates, stored)
-    path = st.write_batch(new, f"{store}/history_appends", batch)
+    # The checked lines feed two writes (quarantine and appends); keep them so the header join runs once.
+    checked = rs.check_lines(lines, leagues).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        st.write_batch(rs.quarantine(checked), f"{store}/quarantine", batch)
+        candidates = rs.accepted_matches(checked, aliases)
+        earlier = appended_history(spark, store, candidates.select(*rs.INGEST_COLUMNS).schema).where(
+            F.col("batch") != batch
+        )
+        stored = rs.stored_match_keys(history, aliases).unionByName(earlier.select(*rs.MATCH_KEY))
+        new = rs.new_matches(candidates, stored)
+        path = st.write_batch(new, f"{store}/history_appends", batch)
+    finally:
+        checked.unpersist()
     return spark.read.schema(new.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ ingest over all lines whatever the batching.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,10 +28,13 @@ def apply_results_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, root: str, leagues: DataFrame, aliases: DataFrame,
     stored_keys: DataFrame,
 ) -> None:
-    checked = rs.check_lines(batch, leagues)
-    st.write_batch(rs.quarantine(checked), f"{root}/quarantine", str(batch_id))
-    accepted = rs.accepted_lines(checked, aliases)
-    st.write_batch(accepted, f"{root}/accepted", str(batch_id))
+    checked = rs.check_lines(batch, leagues).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        st.write_batch(rs.quarantine(checked), f"{root}/quarantine", str(batch_id))
+        accepted = rs.accepted_lines(checked, aliases)
+        st.write_batch(accepted, f"{root}/accepted", str(batch_id))
+    finally:
+        checked.unpersist()
     touched = spark.read.schema(accepted.schema).parquet(f"{root}/accepted/batch={batch_id}").select(
         *rs.MATCH_KEY
     ).distinct()
