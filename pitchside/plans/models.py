@@ -215,7 +215,8 @@ def fixture_predictions(spark: SparkSession, base: str, out: str | None = None)
     """Labels and probabilities of every warm-up-qualified fixture in a league with fitted models, written as
     the wide predictions table under ``out``."""
     out = out or run_folder(spark, "fixture_predictions")
-    return predict_on(spark, stored_features(spark, base, out), out)
+    stored = predict_on(spark, stored_features(spark, base, out), out)
+    return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 
 def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
@@ -230,24 +231,27 @@ def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
         F.when(F.col("p_dc") >= 0.5, md.DC_LABELS[1]).otherwise(md.DC_LABELS[0]).alias("dc"),
         F.when(F.col("p_ou25") >= 0.5, md.OU25_LABELS[1]).otherwise(md.OU25_LABELS[0]).alias("ou25"),
         "h_prob", "d_prob", "a_prob",
+        F.col("p_dc").alias("dc_prob"),
+        F.col("p_ou25").alias("ou25_prob"),
     ).where(F.col("h_prob").isNotNull() & F.col("p_dc").isNotNull() & F.col("p_ou25").isNotNull())
     (
         spread_by_league(wide, "match_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("league").parquet(f"{out}/predictions")
     )
     leagues = features.select("league").distinct()
-    stored = spark.read.parquet(f"{out}/predictions").join(leagues, "league", "left_semi")
-    return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
+    return spark.read.parquet(f"{out}/predictions").join(leagues, "league", "left_semi")
 
 
-def score_fixtures(spark: SparkSession, base: str) -> DataFrame:
-    """Per fixture and market the predicted class and probability (long form)."""
-    wide = fixture_predictions(spark, base)
+def score_fixtures(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Per fixture and market the predicted class and its probability (long form): for wdw the normalised
+    probability of the chosen outcome, for dc the probability of an away win, for ou25 of over 2.5 goals."""
+    out = out or run_folder(spark, "score_fixtures")
+    wide = predict_on(spark, stored_features(spark, base, out), out)
     rows = F.inline(F.array(
         F.struct(F.lit("wdw").alias("market"), F.col("wdw").alias("label"),
                  F.greatest("h_prob", "d_prob", "a_prob").alias("probability")),
-        F.struct(F.lit("dc").alias("market"), F.col("dc").alias("label"), F.lit(None).cast("double").alias("probability")),
-        F.struct(F.lit("ou25").alias("market"), F.col("ou25").alias("label"), F.lit(None).cast("double").alias("probability")),
+        F.struct(F.lit("dc").alias("market"), F.col("dc").alias("label"), F.col("dc_prob").alias("probability")),
+        F.struct(F.lit("ou25").alias("market"), F.col("ou25").alias("label"), F.col("ou25_prob").alias("probability")),
     ))
     return wide.select(*PREDICTION_KEY, "h_prob", "d_prob", "a_prob", rows)
 
@@ -293,7 +297,8 @@ def refresh_incremental(spark: SparkSession, base: str, store: str | None = None
     history_now = stored.select(*new_rows.columns).unionByName(new_rows)
     fixtures = t.fixture_lists(spark, base).join(touched, "league", "left_semi")
     features = features_of_tables(history_now, fixtures, t.team_aliases(spark, base))
-    return predict_on(spark, store_features(spark, features, store), store)
+    stored = predict_on(spark, store_features(spark, features, store), store)
+    return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 
 BTTS_HIDDEN = (16, 8)
