@@ -156,3 +156,23 @@ def test_unlisted_venue_drops_out(spark, venue):
     rates = spark.createDataFrame([("B3", "bookmaker", 1.0, 1.0, 1.0, 1.0)],
                                   "venue string, kind string, back_win double, back_lose double, lay_win double, lay_lose double")
     assert [r.quote_id for r in quotes.commission_attach(q, rates).collect()] == [2]
+
+
+def test_result_line_checks_in_order(spark):
+    from pitchside.operators import results
+
+    # Made-up landed file for the test: one line per rejection reason, plus one good line.
+    path = "landing/results/test_league/1819/batch-0.csv"
+    lines = [
+        (1, path, 1, "Div,Date,HomeTeam,AwayTeam,FTHG,FTAG,FTR"),
+        (2, path, 2, "TL1,01/08/2018,Ames,Bell,1,0,H"),
+        (3, path, 3, "TL1,01/08/2018,Ames,Bell,1"),
+        (4, path, 4, "TL1,01/08/2018, ,Bell,1,0,H"),
+        (5, path, 5, "XX9,01/08/2018,Ames,Bell,1,0,H"),
+        (6, path, 6, "TL1,31/02/2019,Ames,Bell,1,0,H"),
+        (7, path, 7, "TL1,02/08/18,Ames,Bell,?,0,H"),
+    ]
+    df = spark.createDataFrame(lines, "line_id long, file_path string, line_no int, line string")
+    leagues = spark.createDataFrame([("test_league", "TL1")], "league string, division_code string")
+    got = {r.line_id: r.reason for r in results.check_lines(df, leagues).collect()}
+    assert got == {2: None, 3: "field_count", 4: "empty_field", 5: "division", 6: "date", 7: "goals"}
