@@ -176,3 +176,12 @@ def test_result_line_checks_in_order(spark):
     leagues = spark.createDataFrame([("test_league", "TL1")], "league string, division_code string")
     got = {r.line_id: r.reason for r in results.check_lines(df, leagues).collect()}
     assert got == {2: None, 3: "field_count", 4: "empty_field", 5: "division", 6: "date", 7: "goals"}
+
+
+def test_form_code_equals_sorted_rank_of_all_strings(spark):
+    from itertools import product
+
+    every = sorted("".join(p) for n in range(1, 6) for p in product("DLW", repeat=n))
+    assert len(every) == 363
+    got = one_column(spark, every, form_code)
+    assert got == list(range(363))
