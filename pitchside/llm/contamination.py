@@ -107,6 +107,32 @@ def _tables(spark: SparkSession, benchmark: DataFrame) -> list:
     return [*tables, spark.sparkContext.broadcast(compile_patterns(held))]
 
 
+def search(texts: pa.Array, tables: list) -> tuple[w.Words, np.ndarray, list[set[int]]]:
+    """The words of binary texts, flags for those inside an occurrence, and the items that occur in each text."""
+    words = w.split(texts, w.NOT_ALPHANUMERIC, lower=True)
+    hit = np.zeros(len(words.start), dtype=bool)
+    found: list[set[int]] = [set() for _ in range(len(texts))]
+    for table in tables:
+        for patterns in table.value:
+            starts, items = patterns.find(words)
+            for k in range(patterns.length if len(starts) else 0):
+                hit[starts + k] = True
+            for text, item in zip(np.searchsorted(words.first, starts, side="right") - 1, items):
+                found[text].add(int(item))
+    return words, hit, found
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` in which no benchmark window occurs, all columns unchanged."""
+    tables = _tables(spark, benchmark)
+
+    def clean(texts: pa.Array) -> np.ndarray:
+        words, hit, _ = search(texts, tables)
+        return words.per_text(hit) == 0
+
+    return w.keep_rows(docs, "text", clean)
+
+
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which benchmark items occur in each row of ``docs`` (``doc_id``, ``text``).
 
@@ -119,16 +145,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.slices(batches, "text"):
-            words = w.split(batch.column("text"), w.NOT_ALPHANUMERIC, lower=True)
-            hit = np.zeros(len(words.start), dtype=bool)
-            found: list[set[int]] = [set() for _ in range(batch.num_rows)]
-            for table in tables:
-                for patterns in table.value:
-                    starts, items = patterns.find(words)
-                    for k in range(patterns.length if len(starts) else 0):
-                        hit[starts + k] = True
-                    for text, item in zip(np.searchsorted(words.first, starts, side="right") - 1, items):
-                        found[text].add(int(item))
+            words, hit, found = search(batch.column("text"), tables)
             none = np.iinfo(np.int64).min
             yield pa.RecordBatch.from_arrays(
                 [

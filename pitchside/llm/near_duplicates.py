@@ -73,11 +73,12 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("text_key"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 _binary(marks),
                 _binary([signature(s) if len(s) else s for s in sets]),
             ],
-            ["doc_id", "n_shingles", "set_key", "signature"],
+            ["doc_id", "text_key", "n_shingles", "set_key", "signature"],
         )
 
 
@@ -191,18 +192,18 @@ def _set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked when their sets of five-word shingles have a Jaccard similarity of at least 0.75;
     ``component_id`` is the smallest ``doc_id`` that links can reach and ``kept`` marks that document. Documents
     without words are linked with nothing. Rows without a ``doc_id`` cannot be named as a group: their component is
-    null unless they equal a document that has an id, and then only ``kept`` false. Repeated rows get equal answers.
+    null, and ``kept`` is false if their text repeats one that has an id. Repeated rows get equal answers; ``text_key`` is
+    a hash of the text that tells rows with a repeated id apart.
     """
     space = Workspace(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sketches = space.saved(
-        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key binary, signature binary")
-    )
+    schema = "doc_id long, text_key long, n_shingles long, set_key binary, signature binary"
+    sketches = space.saved(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_sketches, schema))
     # Exact copies, however many, become one node: the smallest id that has the set.
     classes = space.saved(
         sketches.where("set_key is not null and doc_id is not null")
@@ -219,10 +220,15 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     involved = members.select("node").distinct()
     sources = classes.select("node", "set_key").join(involved, "node", "left_semi")
     # A repeated id may carry several texts, so the text is also matched by its set.
-    wanted = sketches.join(sources.withColumnRenamed("node", "doc_id"), ["doc_id", "set_key"], "left_semi")
-    wanted = wanted.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n")).select("doc_id")
+    wanted = (
+        sketches.select("doc_id", "set_key", "text_key")
+        .join(sources.withColumnRenamed("node", "doc_id"), ["doc_id", "set_key"])
+        .groupBy("doc_id", "set_key")
+        .agg(F.min("text_key").alias("text_key"))
+        .select("doc_id", "text_key")
+    )
     sets = space.saved(
-        texts.join(wanted, "doc_id", "left_semi")
+        texts.join(wanted.withColumnRenamed("doc_id", "_id"), (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("text_key")), "left_semi")
         .withColumnRenamed("doc_id", "node")
         .mapInArrow(_set_rows, "node long, shingles binary")
         .where("shingles is not null")
@@ -267,10 +273,11 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return (
-        sketches.select("doc_id", "n_shingles", "set_key")
+        sketches.select("doc_id", "text_key", "n_shingles", "set_key")
         .join(named, "set_key", "left")
         .select(
             "doc_id",
+            "text_key",
             "n_shingles",
             component.alias("component_id"),
             F.when(F.col("doc_id").isNull(), F.col("component").isNull())
@@ -278,3 +285,17 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
             .alias("kept"),
         )
     )
+
+
+def keep_distinct(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, with one document left of each group of near-duplicates.
+
+    Of rows equal in ``doc_id`` and ``text`` one stays. Rows without a ``doc_id`` stay unless their text repeats a
+    document that has one.
+    """
+    groups = duplicate_groups(spark, docs)
+    gone = Workspace(spark, "distinct").saved(
+        groups.where("not kept").select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
+    )
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_gone_id")) & (F.xxhash64(F.col("text").cast("binary")) == F.col("_gone_key"))
+    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])

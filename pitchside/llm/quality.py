@@ -105,30 +105,35 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     return out
 
 
-def judge(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every row, its measures, ``base_failed`` and ``kept``.
+def verdicts(measured: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """``base_failed`` and ``kept`` for measured texts (see ``judge``)."""
+    n_words = measured["n_words"]
+    failed = (n_words < MIN_WORDS) | (100 * measured["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+    within = measured["line_coverage"] <= LINE_LIMIT
+    for n, limit in COVERAGE_LIMITS.items():
+        within &= measured[f"coverage_{n}"] <= limit
+    return failed, ~failed & within
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the measures, ``base_failed`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words, or with over ``MAX_REPEAT_PERCENT`` percent of
     their words in repeated three-word runs. ``kept`` also asks for every coverage to be within its limit. A null
     text has no words, so it fails. Repeated rows are judged alike, each on its own; other columns are ignored.
     """
-    schema = docs.select(*keep).schema
-    names = [f"_{i}" for i in range(len(keep))]
-    plain = docs.select(*[F.col(c).alias(n) for c, n in zip(keep, names)], F.col(text).cast("binary").alias("_text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in w.slices(batches, "_text"):
-            measured = measure(batch.column("_text"))
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), *(pa.array(v) for v in measured.values())], [*names, *measured]
-            )
-
-    kinds = ", ".join(f"{n} {f.dataType.simpleString()}" for n, f in zip(names, schema))
-    measured = plain.mapInArrow(run, f"{kinds}, {MEASURES}")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    within = F.col("line_coverage") <= LINE_LIMIT
-    for n, limit in COVERAGE_LIMITS.items():
-        within &= F.col(f"coverage_{n}") <= limit
-    return measured.withColumns({"base_failed": failed, "kept": ~failed & within}).withColumnsRenamed(
-        dict(zip(names, keep))
-    )
+        for batch in w.slices(batches, "text"):
+            measured = measure(batch.column("text"))
+            failed, kept = verdicts(measured)
+            columns = {"doc_id": batch.column("doc_id"), **measured, "base_failed": failed, "kept": kept}
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(run, f"doc_id long, {MEASURES}, base_failed boolean, kept boolean")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, all columns unchanged."""
+    return w.keep_rows(docs, "text", lambda texts: verdicts(measure(texts))[1])

@@ -6,12 +6,13 @@ bytes, or of any run of words, with two look-ups, so no Python loop runs over wo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Numpy temporaries take about 60 bytes for each byte of text, so a slice needs about 120 MB.
 SLICE_BYTES = 2 << 20
@@ -45,6 +46,16 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             first = last
 
 
+def keep_rows(docs: DataFrame, column: str, decide: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text ``decide`` (binary texts to flags) wants to keep."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, column):
+            yield batch.filter(pa.array(decide(batch.column(column).cast(pa.large_binary())), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def powers(n: int, base: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64; the longest array made so far is kept."""
     if base not in _powers or len(_powers[base]) < n:
