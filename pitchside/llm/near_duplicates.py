@@ -246,14 +246,32 @@ def duplicate_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     labelled = members.where("size > 2").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     labelled = space.saved(labelled.select("key", "node", "size", "label"))
+    # A bucket's largest component is searched for links to the rest, never within itself.
+    largest = F.max(F.struct("n", "label"))
     open_buckets = (
-        labelled.groupBy("key").agg(F.min("label").alias("_low"), F.max("label").alias("_high")).where("_low < _high")
+        labelled.groupBy("key", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("key")
+        .agg(largest.alias("inner"), (F.sum("n") - largest["n"]).alias("others"))
+        .where("others > 0")
+        .select(
+            "key",
+            F.col("inner.label").alias("inner_label"),
+            F.ceil(F.col("others") / BLOCK).cast("int").alias("outer_blocks"),
+            F.ceil(F.col("inner.n") / BLOCK).cast("int").alias("inner_blocks"),
+        )
     )
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    inner, outer_blocks, inner_blocks = F.col("label") == F.col("inner_label"), F.col("outer_blocks"), F.col("inner_blocks")
     spread = (
-        labelled.join(space.saved(open_buckets.select("key")), "key", "left_semi")
-        .withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        labelled.join(space.saved(open_buckets), "key")
+        .withColumn(
+            "part",
+            F.when(inner, outer_blocks + F.pmod(F.xxhash64("node"), inner_blocks))
+            .otherwise(F.pmod(F.xxhash64("node"), outer_blocks))
+            .cast("int"),
+        )
+        .withColumn("last", F.when(inner, outer_blocks - 1).otherwise(outer_blocks + inner_blocks - 1))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         .select("key", "node", "label", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     )
     second = (
