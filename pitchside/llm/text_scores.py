@@ -19,10 +19,9 @@ from pitchside.llm import context_tree as ct
 from pitchside.llm import words as w
 from pitchside.llm.store import Workspace, create, open_file
 
-SLICE_BYTES = 4 << 20
-COUNTED_KEYS = 3_000_000
-PART_KEYS = 500_000
-CACHE_BYTES = 192 << 20
+COUNTED_KEYS = 1_500_000
+PART_KEYS = 100_000
+CACHE_BYTES = 128 << 20
 # The most frequent words: a list of fixed length that every scoring task gets.
 COMMON_WORDS = 50_000
 SEQUENCE, WORD, TEXT = 0, 1, 2
@@ -64,7 +63,7 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = pa.array(np.full(len(keys), kind, dtype=np.int32))
         return pa.RecordBatch.from_arrays([kinds, pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
 
-    for batch in w.slices(batches, "text", SLICE_BYTES):
+    for batch in w.slices(batches, "text"):
         words = w.split(batch.column("text"), lower=True)
         texts += batch.num_rows
         for kind, keys in ((SEQUENCE, coded_bytes(words)[0]), (WORD, words.hash)):
@@ -109,33 +108,39 @@ class Tree:
 
     def __init__(self, short: list[tuple[np.ndarray, np.ndarray]], files: list[tuple[int, int, str]]):
         self.short, self.files = short, files
-        self.cache: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        self.cache: dict[str, dict[str, np.ndarray]] = {}
         self.cached = 0
 
-    def _load(self, path: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _load(self, path: str) -> dict[str, np.ndarray]:
         if path in self.cache:
             return self.cache[path]
-        with open_file(path) as file:
-            content = file.read()
-        arrays = np.load(io.BytesIO(content))
-        tables = [(arrays[f"keys{d}"], arrays[f"ones{d}"]) for d in range(ct.SPLIT, ct.DEPTH + 1)]
-        if self.cached + len(content) <= CACHE_BYTES:
-            self.cache[path] = tables
-            self.cached += len(content)
-        return tables
+        with open_file(path) as file, np.load(io.BytesIO(file.read())) as stored:
+            arrays = {name: stored[name] for name in stored.files}
+        size = sum(a.nbytes for a in arrays.values())
+        if self.cached + size <= CACHE_BYTES:
+            self.cache[path] = arrays
+            self.cached += size
+        return arrays
 
     def code_lengths(self, packed: np.ndarray) -> np.ndarray:
         """Natural log probabilities of sorted sequences, one file of the tree at a time."""
         out = np.zeros(len(packed))
-        empty = [(np.zeros(0, np.uint64), np.zeros(0, np.float32))] * (ct.DEPTH + 1 - ct.SPLIT)
         # Sequences between two files have a context that training never met.
+        empty = [(np.zeros(0, np.uint64), np.zeros(0, np.float32))] * (ct.DEPTH + 1 - ct.SPLIT)
         done = 0
         for low, high, path in [*self.files, (1 << 63, 1 << 63, "")]:
             first, last = np.searchsorted(packed, np.array([low, high], dtype=np.uint64))
             if first > done:
                 out[done:first] = ct.code_lengths(packed[done:first], self.short + empty)
             if last > first:
-                out[first:last] = ct.code_lengths(packed[first:last], self.short + self._load(path))
+                stored, own = self._load(path), packed[first:last]
+                # Most sequences occurred in training, and their sums are stored.
+                at = np.minimum(np.searchsorted(stored["seen"], own), len(stored["seen"]) - 1)
+                values = stored["logs"][at].astype(np.float64)
+                new = stored["seen"][at] != own
+                tables = [(stored[f"keys{d}"], stored[f"ones{d}"]) for d in range(ct.SPLIT, ct.DEPTH + 1)]
+                values[new] = ct.code_lengths(own[new], self.short + tables)
+                out[first:last] = values
             done = last
         return out
 
@@ -162,9 +167,11 @@ def build_tree(space: Workspace, counts: DataFrame) -> Tree:
             own = ct.levels_between(ct.Level(*ct.decisions(keys, n)), ct.DEPTH, ct.SPLIT)
             at = np.searchsorted(top_keys, own[0].keys)
             tables = ct.predictions(own, known[at], left[at])[0]
+            arrays = {"seen": keys, "logs": ct.code_lengths(keys, short + tables).astype(np.float32)}
+            for depth, (nodes, ones) in enumerate(tables, ct.SPLIT):
+                arrays |= {f"keys{depth}": nodes, f"ones{depth}": ones}
             content = io.BytesIO()
-            arrays = {f"keys{d}": t[0] for d, t in enumerate(tables, ct.SPLIT)}
-            np.savez(content, **arrays, **{f"ones{d}": t[1] for d, t in enumerate(tables, ct.SPLIT)})
+            np.savez(content, **arrays)
             out, path = create(folder, ".npz")
             with out:
                 out.write(content.getbuffer())
@@ -205,7 +212,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "held_out", "n_tokens", "common_known", "common_score", "score", "rare"]
-        for batch in w.slices(batches, "text", SLICE_BYTES):
+        for batch in w.slices(batches, "text"):
             words = w.split(batch.column("text"), lower=True)
             packed, start = coded_bytes(words)
             distinct, at = np.unique(packed, return_inverse=True)
