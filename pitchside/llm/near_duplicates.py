@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm import words as w
@@ -311,9 +311,19 @@ def keep_distinct(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Of rows equal in ``doc_id`` and ``text`` one stays. Rows without a ``doc_id`` stay unless their text repeats a
     document that has one.
     """
-    groups = duplicate_groups(spark, docs)
-    gone = Workspace(spark, "distinct").saved(
-        groups.where("not kept").select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key")).distinct()
-    )
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_gone_id")) & (F.xxhash64(F.col("text").cast("binary")) == F.col("_gone_key"))
-    return docs.join(gone, same, "left_anti").dropDuplicates(["doc_id", "text"])
+    space = Workspace(spark, "distinct")
+    groups = space.saved(duplicate_groups(spark, docs).select("doc_id", "text_key", "kept"))
+    key = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    gone = groups.where("not kept").select(*key).distinct()
+    # Both grow with the documents, so neither is sent to every task, however small it is now.
+    rest = docs.join(gone.hint("merge"), _same_row(), "left_anti")
+    repeated = space.saved(groups.where("kept").groupBy(*key).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return rest
+    once = rest.join(repeated, _same_row(), "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, _same_row(), "left_anti").unionByName(once)
+
+
+def _same_row() -> Column:
+    same_text = F.xxhash64(F.col("text").cast("binary")) == F.col("_key")
+    return same_text & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))

@@ -8,6 +8,7 @@ from the end of the file and decompresses only the documents it wants. Any zstan
 
 from __future__ import annotations
 
+import functools
 import os
 import struct
 import zlib
@@ -28,7 +29,7 @@ CHECKSUMS = 0x80
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 300_000
 FILE_BYTES = 256 << 20
 
 
@@ -91,23 +92,41 @@ class SeekableReader:
 class WordEncoder:
     """Encodes whole texts, asking the tokenizer once for each word among those seen lately.
 
-    The tokenizer's words never span white space, so a text's ids are those of its white-space separated parts.
+    The tokenizer's words never span white space, so a text's ids are those of its white-space separated parts. Words
+    are known for one to two generations of ``KNOWN_WORDS`` words; those in use move on to the next one.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+            else:
+                new.append(word)
+        encoded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
+        self.known.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(new, encoded))
 
     def __call__(self, text: bytes) -> np.ndarray:
         words = text.split()
-        new = [x for x in set(words) if x not in self.known]
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {x: self.known[x] for x in set(words) if x in self.known}
-            encoded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-            self.known.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(new, encoded))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+        parts = list(map(self.known.get, words))
+        if None in parts:
+            self._learn({word for word, part in zip(words, parts) if part is None})
+            parts = [self.known[word] if part is None else part for word, part in zip(words, parts)]
+        return np.frombuffer(b"".join(parts), dtype="<u4")
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each Python worker, whose known words serve all its tasks."""
+    return WordEncoder(path)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -126,7 +145,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> D
             [{"part": part, "number": number, "path": path, "n_docs": len(writer.ids), "n_tokens": total}]
         )
         for batch in batches:
-            encode = encode or WordEncoder(tokenizer_file)
+            encode = encode or word_encoder(tokenizer_file)
             for part, doc_id, text in zip(*(batch.column(c) for c in ("part", "doc_id", "text"))):
                 part = part.as_py()
                 if writer is None:
