@@ -158,7 +158,8 @@ def rolling_means(qualified: DataFrame) -> DataFrame:
     ``hag``: home team's ``ag_1`` (goals in its previous home match) by home team; ``hagc``: the away side's
     ``ag_1`` by home team; ``aag`` and ``aagc`` mirror them by away team.
     """
-    order = [c for c in TEAM_ORDER if c in qualified.columns]
+    # Fixtures follow all played matches, also those of later dates.
+    order = [F.col("played").desc(), *(c for c in TEAM_ORDER if c in qualified.columns and c != "unplayed")]
     frame = (-(ROLLING_ROWS - 1), 0)
     w_home = Window.partitionBy("league", "home_team", "season").orderBy(*order).rowsBetween(*frame)
     w_away = Window.partitionBy("league", "away_team", "season").orderBy(*order).rowsBetween(*frame)

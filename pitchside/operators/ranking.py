@@ -1,11 +1,9 @@
 """Distributed global ranking.
 
-A ``row_number()`` over a window with no partition key sorts every row in one task. Here rows are placed in
-buckets by ranges of the whole sort key, ranked inside each bucket in parallel, and shifted by the row count
-of all earlier buckets. The range boundaries are cut from a bounded random sample of the sort keys (the same
-idea as Spark's range partitioner), taken over the full composite key, so many rows sharing a leading value
-still spread over several buckets. Bucket assignment is a pure function of the row, so a lost task that is
-re-run assigns the same ranks.
+A ``row_number()`` over a window with no partition key sorts every row in one task. Here Spark's range partitioner
+deals the rows out by the whole sort key, each partition is sorted on its own, and a row's rank is its position in
+the partition plus the number of rows in all earlier partitions. The sorted rows are checkpointed first, so a lost
+task that is re-run finds the same positions.
 """
 
 from __future__ import annotations
@@ -17,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pitchside.session import checkpoint_root
 
-SAMPLES_PER_BUCKET = 40
-SAMPLE_SEED = 17
+# monotonically_increasing_id() holds the partition above these bits and the position in it below.
+POSITION_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -33,62 +31,30 @@ class Key:
         return c.desc_nulls_last() if self.descending else c.asc_nulls_first()
 
 
-def _bucket_key(df: DataFrame, keys: list[Key]) -> Column:
-    """A struct whose natural order agrees with the sort order (descending numbers are negated)."""
-    fields = []
-    for i, k in enumerate(keys):
-        c = F.col(k.name)
-        dtype = df.schema[k.name].dataType.typeName()
-        if k.descending:
-            if dtype not in ("double", "float", "integer", "long", "short", "decimal"):
-                raise ValueError(f"descending ranking needs a numeric column, got {k.name}: {dtype}")
-            c = -c
-        fields.append(c.alias(f"k{i}"))
-    return F.struct(*fields)
-
-
-def _cuts(df: DataFrame, key: Column, buckets: int) -> list[tuple]:
-    """``buckets - 1`` boundary keys from a sample of at most about ``SAMPLES_PER_BUCKET * buckets`` rows."""
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
-    sample = [tuple(r[0]) for r in df.select(key.alias("_k")).sample(fraction=fraction, seed=SAMPLE_SEED).collect()]
-    sample = sorted(sample, key=lambda t: tuple((v is not None, v) for v in t))
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    cuts = [sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)]
-    return sorted(set(cuts), key=lambda t: tuple((v is not None, v) for v in t))
-
-
 def global_rank(df: DataFrame, keys: list[Key], name: str = "rank", buckets: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in the order given by ``keys``."""
+    """Add ``name`` (BIGINT): the 1-based position of each row in the order given by ``keys``."""
     spark = df.sparkSession
+    order = [k.order() for k in keys]
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is read by the count, the sample and the ranking itself: write it once to the shared
-    # checkpoint folder instead of recomputing it three times.
     checkpoint_root(spark)
-    df = df.checkpoint(eager=True)
-    key = _bucket_key(df, keys)
-    cuts = _cuts(df, key, buckets)
-    key_type = df.select(key.alias("_k")).schema["_k"].dataType
-    if cuts:
-        literals = [
-            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, key_type.fields)]) for cut in cuts
-        ]
-        bucket = sum(F.coalesce((key > lit).cast("int"), F.lit(0)) for lit in literals)
-    else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket.cast("int"))
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most ``buckets`` rows, so this running offset runs in one small task and is broadcast back.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_bucket", "_offset")
-    w = Window.partitionBy("_bucket").orderBy(*[k.order() for k in keys])
-    ranked = tagged.join(F.broadcast(offsets), "_bucket").withColumn(
-        name, (F.col("_offset") + F.row_number().over(w)).cast("int")
+    placed = (
+        df.repartitionByRange(buckets, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright("_place", POSITION_BITS)
+    # One row per partition, so this running total is a small task and its result a small broadcast.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy(part.alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    )
+    position = F.col("_place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    return (
+        placed.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.col("_offset") + position + 1)
+        .drop("_part", "_place", "_offset")
     )
-    return ranked.drop("_bucket", "_offset")

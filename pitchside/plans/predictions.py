@@ -15,33 +15,34 @@ def prediction_pivot(spark: SparkSession, base: str) -> DataFrame:
     return pr.prediction_pivot(t.prediction_writes(spark, base))
 
 
-def latest_version(spark: SparkSession, root: str) -> int:
-    """Highest ``v<number>`` folder under ``root`` that was committed (has ``_SUCCESS``); 0 when none."""
+def versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """The ``v<number>`` folders under ``root`` and whether each was committed (has ``_SUCCESS``)."""
     if not st.path_exists(spark, root):
-        return 0
+        return {}
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = 0
+    found = {}
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = max(best, int(name[1:]))
-    return best
+            found[int(name[1:])] = bool(fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")))
+    return found
 
 
 def upsert_writes(spark: SparkSession, writes: DataFrame, root: str) -> DataFrame:
     """Merge ``writes`` into the latest committed version under ``root`` and commit the result as the next
     version; the version being read is never written. Returns the new version's stamped rows."""
     incoming = pr.stamped_wide(pr.latest_per_market(writes))
-    current = latest_version(spark, root)
+    known = versions(spark, root)
+    current = max((v for v, committed in known.items() if committed), default=0)
     if current:
         stored = spark.read.parquet(f"{root}/v{current:06d}")
     else:
         stored = spark.createDataFrame([], incoming.schema)
     merged = pr.merge_wide(stored, incoming)
-    path = f"{root}/v{current + 1:06d}"
+    # An interrupted write leaves a folder without _SUCCESS, whose number is not used again.
+    path = f"{root}/v{max(known, default=0) + 1:06d}"
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

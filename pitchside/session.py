@@ -7,7 +7,6 @@ missing and Spark runs in local mode do we create a private folder, so a laptop
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,8 +50,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder, unique to this run, for the tables one job writes."""
-    path = f"{checkpoint_root(spark)}/pitchside/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder, unique to this run, for the tables one job writes. Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/pitchside/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,21 +5,23 @@ import datetime as dt
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchside.operators import models as md
 from pitchside.operators.ranking import Key, global_rank
-from pitchside.plans import predictions, results
+from pitchside.plans import feeds, predictions, results
 
 
-def test_global_rank_equals_a_single_sort(spark):
+@pytest.mark.parametrize("buckets", [7, 400])
+def test_global_rank_equals_a_single_sort(spark, buckets):
     rnd = random.Random(5)
     # Many ties on the leading key, and nulls in a tie-breaker.
     rows = [(rnd.choice([1.5, 2.0, 2.0, 2.0, 3.25]), rnd.choice(["a", "b", None]), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "p double, s string, i long")
     keys = [Key("p", descending=True), Key("s"), Key("i")]
-    got = {r.i: r.rank for r in global_rank(df, keys, buckets=7).collect()}
+    got = {r.i: r.rank for r in global_rank(df, keys, buckets=buckets).collect()}
     w = Window.orderBy(F.col("p").desc_nulls_last(), F.col("s").asc_nulls_first(), F.col("i"))
     want = {r.i: r.rn for r in df.withColumn("rn", F.row_number().over(w)).collect()}
     assert got == want
@@ -37,7 +39,7 @@ def test_prediction_upsert_is_idempotent(spark, sf_small, tmp_path):
     once = sorted(map(tuple, predictions.prediction_upsert(spark, sf_small, store=root).collect()), key=str)
     twice = sorted(map(tuple, predictions.prediction_upsert(spark, sf_small, store=root).collect()), key=str)
     assert once == twice
-    assert predictions.latest_version(spark, root) == 2
+    assert predictions.versions(spark, root) == {1: True, 2: True}
 
 
 def test_smote_balances_classes_with_points_between_neighbours(spark):
@@ -179,3 +181,34 @@ def test_prices_and_keys_match_a_plain_python_version(spark):
     nf = spark.createDataFrame([(n,) for n in names], "n string")
     keys = [r[0] for r in nf.select(match_key("n")).collect()]
     assert keys == [_py_key(n) for n in names]
+
+
+def test_upsert_passes_over_an_interrupted_write(spark, sf_small, tmp_path):
+    root = tmp_path / "wide"
+    first = predictions.prediction_upsert(spark, sf_small, store=str(root)).count()
+    # A write that was cut off: a folder without _SUCCESS.
+    (root / "v000002").mkdir()
+    assert predictions.prediction_upsert(spark, sf_small, store=str(root)).count() == first
+    assert (root / "v000003" / "_SUCCESS").exists()
+
+
+@pytest.mark.parametrize("minority", [2, 256, 257, 300])
+def test_smote_reaches_the_largest_class(spark, minority):
+    rng = np.random.default_rng(minority)
+    rows = [("x", int(i >= 700), i, float(rng.normal()), float(rng.normal())) for i in range(700 + minority)]
+    df = spark.createDataFrame(rows, "league string, y int, id long, a double, b double")
+    counts = {r.y: r["count"] for r in md.smote(df, ["league"], "y", ["a", "b"], "id").groupBy("y").count().collect()}
+    assert counts == {0: 700, 1: 700}
+
+
+def test_a_truncated_payload_is_rejected_and_gives_no_empty_poll(spark):
+    # The payloads are made up for this test.
+    at = dt.datetime(2019, 7, 1)
+    rows = [(1, "MK", "page", 10, at, at, '{"events": []}'), (2, "MK", "page", 11, at, at, '{"events": [{"name": "A v')]
+    df = spark.createDataFrame(
+        rows,
+        "payload_id long, venue string, kind string, snapshot_id long, captured_at timestamp, received_at timestamp, "
+        "payload string",
+    )
+    assert [r.payload_id for r in feeds.payload_rejects(df).collect()] == [2]
+    assert [r.snapshot_id for r in feeds.extracted_quotes(df).collect()] == [10]
