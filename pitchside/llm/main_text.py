@@ -251,13 +251,15 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
                 held.append(child)
             elif child.tag == "br":
                 held.append(" ")
-            elif child.is_furniture or (template and text_mark(child.text()) in template):
+            elif child.is_furniture:
                 if child.tag in BLOCKS:
                     end_block()
             elif child.tag in BLOCKS:
                 end_block()
-                visit(child)
-                end_block()
+                # Only whole blocks are template: a word that every page stresses belongs to its sentence.
+                if not template or text_mark(child.text()) not in template:
+                    visit(child)
+                    end_block()
             else:
                 visit(child)
 

@@ -29,7 +29,7 @@ CHECKSUMS = 0x80
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 700_000
 FILE_BYTES = 256 << 20
 
 
@@ -92,7 +92,8 @@ class SeekableReader:
 class WordEncoder:
     """Encodes whole texts, asking the tokenizer once for each word among those seen lately.
 
-    The tokenizer's words never span white space, so a text's ids are those of its white-space separated parts. Words
+    The tokenizer ignores case and its words never span white space, so a text's ids are those of its lower-cased parts.
+    Special tokens such as ``<|endoftext|>`` are matched before that. Words
     are known for one to two generations of ``KNOWN_WORDS`` words; those in use move on to the next one.
     """
 
@@ -115,6 +116,8 @@ class WordEncoder:
         self.known.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(new, encoded))
 
     def __call__(self, text: bytes) -> np.ndarray:
+        if b"<|" not in text:
+            text = text.lower()
         words = text.split()
         parts = list(map(self.known.get, words))
         if None in parts:
