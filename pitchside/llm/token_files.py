@@ -36,9 +36,9 @@ FILE_BYTES = 256 << 20
 class SeekableWriter:
     """Writes documents of token ids to one seekable file."""
 
-    def __init__(self, stream, level: int = 3):
+    def __init__(self, stream, level: int = 1):
         self.stream, self.ids, self.entries = stream, [], []
-        self.compressor = zstandard.ZstdCompressor(level=level, write_checksum=True)
+        self.compressor = zstandard.ZstdCompressor(level=level)
         self.written = 0
 
     def add(self, doc_id: int | None, tokens: np.ndarray) -> None:
@@ -113,7 +113,7 @@ class WordEncoder:
             else:
                 new.append(word)
         encoded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.known.update((x, np.array(e.ids, dtype="<u4").tobytes()) for x, e in zip(new, encoded))
+        self.known.update((x, struct.pack(f"<{len(e)}I", *e.ids)) for x, e in zip(new, encoded))
 
     def __call__(self, text: bytes) -> np.ndarray:
         if b"<|" not in text:
