@@ -8,8 +8,12 @@ A name without a ``' v '`` or ``' vs '`` separator has no key.
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The earliest " v " or " vs " in any case splits the name into its two sides.
 SEPARATOR_PATTERN = r"(?i)^(.*?) vs? (.*)$"
@@ -46,3 +50,16 @@ def side_player(key, side) -> Column:
     home = F.regexp_extract(k, r"^(.*?) v(\(\+\))? ", 1)
     away = F.regexp_extract(k, r"^.*? v(\(\+\))? (.*)$", 2)
     return F.when(_col(side) == "home", home).otherwise(away)
+
+
+@F.pandas_udf(StringType())
+def plain_spelling(names: pd.Series) -> pd.Series:
+    """The name without white space and accents, in lower case: what its spellings have in common.
+
+    Spark has no canonical decomposition, so this runs in Arrow batches; call it on distinct names.
+    """
+    def plain(name: str) -> str:
+        marked = unicodedata.normalize("NFD", "".join(name.split()))
+        return "".join(c for c in marked if not unicodedata.combining(c)).lower()
+
+    return names.map(plain, na_action="ignore")

@@ -37,6 +37,10 @@ UNION_FIELDS = {
 CHECKS = ("field_count", "empty_field", "division", "date", "goals")
 MATCH_KEY = ["league", "match_date", "home_team", "away_team"]
 INGEST_COLUMNS = ["league", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals", "result"]
+INGEST_SCHEMA = (
+    "league string, season string, match_date date, home_team string, away_team string, home_goals int, "
+    "away_goals int, result string"
+)
 
 
 def field(name: str) -> Column:

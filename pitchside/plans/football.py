@@ -194,6 +194,13 @@ def team_encode(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: in
     return teams.team_encode(clean_history(spark, base), ids).select("match_id", "home_id", "away_id")
 
 
+def alias_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Team spellings that no alias covers and that split one team in two, with the team each belongs to."""
+    return teams.alias_suggestions(
+        t.match_history(spark, base), t.fixture_lists(spark, base), t.team_aliases(spark, base)
+    )
+
+
 def categorical_encode(
     spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS
 ) -> DataFrame:
