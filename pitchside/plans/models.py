@@ -7,6 +7,9 @@ it run once per job and later stages start from stored files instead of a long l
 
 from __future__ import annotations
 
+import functools
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +17,20 @@ from pitchside.operators import features as ft
 from pitchside.operators import fixtures as fx
 from pitchside.operators import history, teams
 from pitchside.operators import models as md
+from pitchside.plans.results import complete_history, results_ingest
 from pitchside.session import run_folder
 from pitchside.sources import tables as t
 
 TRAIN_SEASONS = ("1415", "1516", "1617", "1718", "1819")
+BACKTEST_SEASONS, BACKTEST_SEASON = ("1415", "1516", "1617", "1718"), "1819"
 WDW_CLASSES = {"h": 2, "d": 0, "a": 1}
+MODELS = ["wdw_h", "wdw_d", "wdw_a", "dc", "ou25"]
+# The feature table's column that holds each market's class.
+CLASS_COLUMNS = {"wdw": "wdw_class", "dc": "dc", "ou25": "ou25"}
+PREDICTION_COLUMNS = (
+    "league string, match_date date, kickoff string, home_team string, away_team string, wdw string, dc string, "
+    "ou25 string, h_prob double, d_prob double, a_prob double"
+)
 PREDICTION_KEY = ["league", "match_date", "kickoff", "home_team", "away_team"]
 
 
@@ -30,20 +42,30 @@ def spread_by_league(df: DataFrame, order: str) -> DataFrame:
     return df.repartitionByRange(n, "league", order)
 
 
+def replace_leagues(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the league-partitioned table at ``path``, replacing only the leagues present; return the table."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("league").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def features_of_tables(
     match_history: DataFrame, fixture_lists: DataFrame, aliases: DataFrame, as_of=fx.DEFAULT_AS_OF,
-    days: int = fx.DEFAULT_DAYS,
+    days: int = fx.DEFAULT_DAYS, team_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """The feature table of the given stored history and fixture lists."""
+    """The feature table of the given stored history and fixture lists, with the given team numbers or new ones."""
     clean = history.clean_history(match_history)
     fixtures = fx.upcoming_fixtures(fixture_lists, aliases, as_of, days)
     timeline = fx.match_timeline(clean, fixtures)
-    return ft.feature_table(timeline, teams.team_dictionary(history.counted_names(match_history), fixtures))
+    if team_ids is None:
+        team_ids = teams.team_dictionary(history.counted_names(match_history), fixtures)
+    return ft.feature_table(timeline, team_ids)
 
 
-def features_frame(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
+def features_frame(
+    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS, team_ids: DataFrame | None = None
+) -> DataFrame:
     return features_of_tables(
-        t.match_history(spark, base), t.fixture_lists(spark, base), t.team_aliases(spark, base), as_of, days
+        t.match_history(spark, base), t.fixture_lists(spark, base), t.team_aliases(spark, base), as_of, days, team_ids
     )
 
 
@@ -53,15 +75,7 @@ def stored_features(spark: SparkSession, base: str, out: str) -> DataFrame:
 
 
 def store_features(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
-    path = f"{out}/features"
-    (
-        spread_by_league(features, "match_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("league")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+    return replace_leagues(spread_by_league(features, "match_date"), f"{out}/features")
 
 
 def feature_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -89,15 +103,18 @@ def train_score_split(spark: SparkSession, base: str) -> DataFrame:
     return split_rows(features_frame(spark, base))
 
 
-def balanced_rows(train: DataFrame) -> DataFrame:
-    """SMOTE-balanced training rows of the two oversampled markets (wdw over its three classes, dc over two),
-    stacked with a ``market`` column and the class as ``label``. Both markets are balanced in one pass, with
-    (market, league) as the group."""
-    stacked = train.select(F.lit("wdw").alias("market"), "league", F.col("wdw_class").alias("label"), "match_id",
-                           *ft.CANDIDATES).unionByName(
-        train.select(F.lit("dc").alias("market"), "league", F.col("dc").alias("label"), "match_id", *ft.CANDIDATES)
+def market_rows(train: DataFrame, markets) -> DataFrame:
+    """Training rows once for each of ``markets``, with the market's class as ``label``."""
+    classes = [F.struct(F.lit(m).alias("market"), F.col(CLASS_COLUMNS[m]).alias("label")) for m in markets]
+    return train.select("league", "match_id", *[F.col(c).alias(f"_{c}") for c in ft.CANDIDATES], F.inline(F.array(*classes))).select(
+        "market", "league", "label", "match_id", *[F.col(f"_{c}").alias(c) for c in ft.CANDIDATES]
     )
-    return md.smote(stacked, ["market", "league"], "label", ft.CANDIDATES, "match_id")
+
+
+def balanced_rows(train: DataFrame, markets=("wdw", "dc")) -> DataFrame:
+    """SMOTE-balanced training rows of the oversampled markets (wdw over its three classes, dc over two), in one pass
+    with (market, league) as the group."""
+    return md.smote(market_rows(train, markets), ["market", "league"], "label", ft.CANDIDATES, "match_id")
 
 
 def smote_balance(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -107,108 +124,131 @@ def smote_balance(spark: SparkSession, base: str, out: str | None = None) -> Dat
     return rows.select("market", "league", "label", "synthetic", "match_id", *ft.CANDIDATES)
 
 
-def training_table(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
-    """Every model's training rows, written once with a row id: wdw as three one-vs-rest models and dc on
-    balanced rows, ou25 on the plain rows."""
-    train = split_rows(features).where(F.col("split") == "train")
-    balanced = balanced_rows(train)
-    ou25 = train.select(F.lit("ou25").alias("market"), "league", F.col("ou25").alias("label"), *ft.CANDIDATES)
-    rows = balanced.select("market", "league", "label", *ft.CANDIDATES).unionByName(ou25)
+def training_table(spark: SparkSession, train: DataFrame, out: str, markets=ft.MARKETS) -> DataFrame:
+    """Every model's training rows, written once: balanced for wdw and dc, plain for ou25."""
+    columns = ["market", "league", "label", *ft.CANDIDATES]
+    oversampled = [m for m in markets if m != "ou25"]
+    parts = [balanced_rows(train, oversampled).select(*columns)] if oversampled else []
+    if "ou25" in markets:
+        parts.append(market_rows(train, ["ou25"]).select(*columns))
     path = f"{out}/training_rows"
-    rows.withColumn("row_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    functools.reduce(DataFrame.unionByName, parts).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _model_rows(rows: DataFrame) -> DataFrame:
-    """Training rows per binary model: ``model`` names it (wdw_h, wdw_d, wdw_a, dc, ou25) and ``y`` is 0/1."""
-    parts = []
-    for side, cls in WDW_CLASSES.items():
-        parts.append(
-            rows.where(F.col("market") == "wdw").withColumns(
-                {"model": F.lit(f"wdw_{side}"), "y": (F.col("label") == cls).cast("double")}
-            )
-        )
-    for m in ("dc", "ou25"):
-        parts.append(rows.where(F.col("market") == m).withColumns({"model": F.lit(m), "y": F.col("label").cast("double")}))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("model_key", F.concat_ws("|", "league", "model"))
-
-
-def train_models(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Training rows per binary model: ``model_key`` names league and model, ``y`` is 0 or 1."""
+    label = F.col("label")
+    outcomes = [F.struct(F.lit(f"wdw_{side}").alias("model"), (label == c).cast("double").alias("y")) for side, c in WDW_CLASSES.items()]
+    single = F.array(F.struct(F.col("market").alias("model"), label.cast("double").alias("y")))
+    models = F.when(F.col("market") == "wdw", F.array(*outcomes)).otherwise(single)
+    return rows.select("league", *ft.CANDIDATES, F.inline(models)).withColumn("model_key", F.concat_ws("|", "league", "model"))
+
+
+def positive_shares(rows: DataFrame) -> dict[str, float]:
+    """Share of positive rows of each model; one number per league and model."""
+    shares = _model_rows(rows).groupBy("model_key").agg(F.avg("y").alias("share"))
+    return {r["model_key"]: r["share"] for r in shares.collect()}
+
+
+def log_odds(share: float) -> float:
+    """Log odds of a share, kept finite for a class that has no rows or all of them."""
+    p = min(max(share, 1e-6), 1 - 1e-6)
+    return math.log(p / (1 - p))
+
+
+def train_models(spark: SparkSession, base: str, out: str | None = None, markets=ft.MARKETS) -> DataFrame:
     """Fit and store every league's models; returns (league, market, model, feature, coefficient)."""
     out = out or run_folder(spark, "models")
-    return train_on(spark, stored_features(spark, base, out), out)
+    return train_on(spark, stored_features(spark, base, out), out, markets=markets)
 
 
-def train_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
-    """Fit every league's models on a stored feature table and write the coefficients under ``out``."""
-    selected = ft.feature_selection(ft.feature_correlation(features)).select("league", "market", "ordinal", "feature")
-    # The selected inputs are stored with the models, so scoring uses the columns the models were fitted on.
-    selected.write.mode("overwrite").parquet(f"{out}/selected_features")
-    selected = spark.read.parquet(f"{out}/selected_features")
+def train_on(
+    spark: SparkSession, features: DataFrame, out: str, seasons=TRAIN_SEASONS, markets=ft.MARKETS
+) -> DataFrame:
+    """Fit the models of the leagues in a stored feature table and store them under ``out``: coefficients, selected
+    inputs and team numbers, all partitioned by league, so other leagues keep theirs.
+
+    Oversampling hides how common each class is. The intercepts are therefore moved by the difference in log odds
+    between the plain and the balanced rows, which puts the class shares back into the probabilities.
+    """
+    train = split_rows(features, seasons).where(F.col("split") == "train")
+    # The feature table holds each team's number beside its name.
+    sides = [F.struct(F.col(f"{x}_team").alias("team"), F.col(f"{x}_id").cast("int").alias("team_id")) for x in ("home", "away")]
+    replace_leagues(features.select("league", F.inline(F.array(*sides))).distinct(), f"{out}/team_numbers")
+    selected = replace_leagues(
+        ft.feature_selection(ft.feature_correlation(train)).select("league", "market", "ordinal", "feature"),
+        f"{out}/selected_features",
+    )
     # At most leagues x 3 markets x 51 candidates rows.
     chosen: dict[tuple[str, str], list[tuple[int, str]]] = {}
     for r in selected.collect():
         chosen.setdefault((r["league"], r["market"]), []).append((r["ordinal"], r["feature"]))
-    rows = _model_rows(training_table(spark, features, out))
-    models = [r[0] for r in rows.select("model_key").distinct().collect()]
+    stored = training_table(spark, train, out, markets)
+    fitted_shares, true_shares = positive_shares(stored), positive_shares(market_rows(train, markets))
     features_of = {}
-    for key in models:
+    for key in fitted_shares:
         league, model = key.split("|")
-        market = model.split("_")[0]
-        features_of[key] = [f for _, f in sorted(chosen.get((league, market), []))]
+        features_of[key] = [f for _, f in sorted(chosen.get((league, model.split("_")[0]), []))]
     features_of = {k: v for k, v in features_of.items() if v}
-    coef = md.fit_logistic(spark, rows, features_of, label="y", all_features=ft.CANDIDATES)
+    coef = md.fit_logistic(spark, _model_rows(stored), features_of, label="y", all_features=ft.CANDIDATES)
+    moved = coef["model_key"].map(lambda k: log_odds(true_shares[k]) - log_odds(fitted_shares[k]))
+    coef["coefficient"] += moved.where(coef["feature"] == md.INTERCEPT, 0.0)
     coef["league"] = coef["model_key"].str.split("|").str[0]
     coef["model"] = coef["model_key"].str.split("|").str[1]
     coef["market"] = coef["model"].str.split("_").str[0]
     table = spark.createDataFrame(coef[["league", "market", "model", "feature", "coefficient"]])
-    table.write.mode("overwrite").parquet(f"{out}/coefficients")
-    return spark.read.parquet(f"{out}/coefficients")
+    return replace_leagues(table, f"{out}/coefficients").select(*table.columns)
 
 
 def train_wdw(spark: SparkSession, base: str) -> DataFrame:
-    return train_models(spark, base).where(F.col("market") == "wdw")
+    return train_models(spark, base, markets=["wdw"])
 
 
 def train_dc(spark: SparkSession, base: str) -> DataFrame:
-    return train_models(spark, base).where(F.col("market") == "dc")
+    return train_models(spark, base, markets=["dc"])
 
 
 def train_ou25(spark: SparkSession, base: str) -> DataFrame:
-    return train_models(spark, base).where(F.col("market") == "ou25")
+    return train_models(spark, base, markets=["ou25"])
 
 
-def _long(rows: DataFrame, keys: list[str]) -> DataFrame:
-    cells = F.inline(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("x"))
-                               for n in ft.CANDIDATES]))
-    return rows.select(*keys, cells)
+def scored(spark: SparkSession, rows: DataFrame, models: str) -> DataFrame:
+    """Rows of a feature table with the labels and probabilities that the models stored under ``models`` give them.
 
-
-def model_probabilities(rows: DataFrame, coefficients: DataFrame, keys: list[str]) -> DataFrame:
-    """Per row of ``rows`` (identified by ``keys``, which include ``league``) each model's probability as a
-    column ``p_<model>``, and the normalised home/draw/away probabilities."""
-    coef = coefficients.select("league", F.col("model").alias("model_key"), "feature", "coefficient")
-    eta = md.linear_score(_long(rows, keys), coef, keys)
-    p = 1.0 / (1.0 + F.exp(-F.col("eta")))
-    wide = eta.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("model_key") == m, p)).alias(f"p_{m}") for m in ("wdw_h", "wdw_d", "wdw_a", "dc", "ou25")]
-    )
-    total = F.col("p_wdw_h") + F.col("p_wdw_d") + F.col("p_wdw_a")
-    return wide.withColumns(
-        {
-            "h_prob": F.col("p_wdw_h") / total,
-            "d_prob": F.col("p_wdw_d") / total,
-            "a_prob": F.col("p_wdw_a") / total,
-        }
+    ``h_prob``, ``d_prob`` and ``a_prob`` are normalised to 1. Leagues that lack one of the models drop out.
+    """
+    coefficients = spark.read.parquet(f"{models}/coefficients")
+    eta = md.linear_scores(rows, coefficients, ft.CANDIDATES, MODELS)
+    p = {m: 1.0 / (1.0 + F.exp(-F.col(f"eta_{m}"))) for m in MODELS}
+    total = p["wdw_h"] + p["wdw_d"] + p["wdw_a"]
+    probabilities = eta.where(" and ".join(f"eta_{m} is not null" for m in MODELS)).withColumns({
+        "h_prob": p["wdw_h"] / total, "d_prob": p["wdw_d"] / total, "a_prob": p["wdw_a"] / total,
+        "dc_prob": p["dc"], "ou25_prob": p["ou25"],
+    })
+    h, d, a = F.col("h_prob"), F.col("d_prob"), F.col("a_prob")
+    wdw = F.when((h >= d) & (h >= a), md.WDW_LABELS[2]).when(d >= a, md.WDW_LABELS[0]).otherwise(md.WDW_LABELS[1])
+    labels = {
+        "wdw": wdw,
+        "dc": F.when(F.col("dc_prob") >= 0.5, md.DC_LABELS[1]).otherwise(md.DC_LABELS[0]),
+        "ou25": F.when(F.col("ou25_prob") >= 0.5, md.OU25_LABELS[1]).otherwise(md.OU25_LABELS[0]),
+    }
+    names = {"wdw": md.WDW_LABELS, "dc": md.DC_LABELS, "ou25": md.OU25_LABELS}
+    actual = {
+        f"{m}_actual": functools.reduce(lambda c, kv: c.when(F.col(CLASS_COLUMNS[m]) == kv[0], kv[1]), names[m].items(), F)
+        for m in ft.MARKETS
+    }
+    return probabilities.withColumns(actual).withColumns(labels).select(
+        "match_id", *PREDICTION_KEY, *actual, *labels, "h_prob", "d_prob", "a_prob", "dc_prob", "ou25_prob"
     )
 
 
-def _wdw_label() -> F.Column:
-    h, d, a = F.col("h_prob"), F.col("d_prob"), F.col("a_prob")
-    return F.when((h >= d) & (h >= a), md.WDW_LABELS[2]).when(d >= a, md.WDW_LABELS[0]).otherwise(md.WDW_LABELS[1])
+def accuracy(scores: DataFrame) -> DataFrame:
+    """Per league and market the share of played rows whose label is right."""
+    markets = [F.struct(F.lit(m).alias("market"), (F.col(m) == F.col(f"{m}_actual")).alias("right")) for m in ft.MARKETS]
+    return scores.select("league", F.inline(F.array(*markets))).groupBy("league", "market").agg(
+        F.avg(F.col("right").cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("rows")
+    )
 
 
 def fixture_predictions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -222,82 +262,79 @@ def fixture_predictions(spark: SparkSession, base: str, out: str | None = None)
 def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     """Train on a stored feature table, predict its fixture rows and write them under ``out/predictions``,
     replacing only the leagues present."""
-    coefficients = train_on(spark, features, out)
-    fixtures = features.where(F.col("played") == 0)
-    probs = model_probabilities(fixtures, coefficients, PREDICTION_KEY)
-    wide = probs.select(
-        *PREDICTION_KEY,
-        _wdw_label().alias("wdw"),
-        F.when(F.col("p_dc") >= 0.5, md.DC_LABELS[1]).otherwise(md.DC_LABELS[0]).alias("dc"),
-        F.when(F.col("p_ou25") >= 0.5, md.OU25_LABELS[1]).otherwise(md.OU25_LABELS[0]).alias("ou25"),
-        "h_prob", "d_prob", "a_prob",
-        F.col("p_dc").alias("dc_prob"),
-        F.col("p_ou25").alias("ou25_prob"),
-    ).where(F.col("h_prob").isNotNull() & F.col("p_dc").isNotNull() & F.col("p_ou25").isNotNull())
-    (
-        spread_by_league(wide, "match_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("league").parquet(f"{out}/predictions")
-    )
+    train_on(spark, features, out)
+    wide = scored(spark, features.where(F.col("played") == 0), out).drop("match_id", *[f"{m}_actual" for m in ft.MARKETS])
     leagues = features.select("league").distinct()
-    return spark.read.parquet(f"{out}/predictions").join(leagues, "league", "left_semi")
+    return replace_leagues(spread_by_league(wide, "match_date"), f"{out}/predictions").join(leagues, "league", "left_semi")
 
 
-def score_fixtures(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def score_fixtures(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
     """Per fixture and market the predicted class and its probability (long form): for wdw the normalised
-    probability of the chosen outcome, for dc the probability of an away win, for ou25 of over 2.5 goals."""
-    out = out or run_folder(spark, "score_fixtures")
-    wide = predict_on(spark, stored_features(spark, base, out), out)
+    probability of the chosen outcome, for dc the probability of an away win, for ou25 of over 2.5 goals.
+
+    ``models`` is the folder of stored models, which are used as they are, with their team numbers; a team that has
+    none counts as number 0. Without a folder, models are trained and stored first.
+    """
+    if models is None:
+        models = run_folder(spark, "score_fixtures")
+        train_models(spark, base, models)
+    features = features_frame(spark, base, team_ids=spark.read.parquet(f"{models}/team_numbers"))
     rows = F.inline(F.array(
         F.struct(F.lit("wdw").alias("market"), F.col("wdw").alias("label"),
                  F.greatest("h_prob", "d_prob", "a_prob").alias("probability")),
         F.struct(F.lit("dc").alias("market"), F.col("dc").alias("label"), F.col("dc_prob").alias("probability")),
         F.struct(F.lit("ou25").alias("market"), F.col("ou25").alias("label"), F.col("ou25_prob").alias("probability")),
     ))
-    return wide.select(*PREDICTION_KEY, "h_prob", "d_prob", "a_prob", rows)
+    return scored(spark, features.where(F.col("played") == 0), models).select(
+        *PREDICTION_KEY, "h_prob", "d_prob", "a_prob", rows
+    )
 
 
 def model_accuracy(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Per league and market the share of training rows (balanced for wdw and dc) classified correctly."""
+    """Per league and market the share of training matches that the fitted model classifies correctly."""
     out = out or run_folder(spark, "model_accuracy")
-    coefficients = train_models(spark, base, out)
-    rows = spark.read.parquet(f"{out}/training_rows")
-    probs = model_probabilities(rows, coefficients, ["row_id", "league", "market", "label"])
-    predicted = (
-        F.when(
-            F.col("market") == "wdw",
-            F.when(_wdw_label() == md.WDW_LABELS[2], 2).when(_wdw_label() == md.WDW_LABELS[0], 0).otherwise(1),
-        )
-        .when(F.col("market") == "dc", (F.col("p_dc") >= 0.5).cast("int"))
-        .otherwise((F.col("p_ou25") >= 0.5).cast("int"))
-    )
-    return probs.groupBy("league", "market").agg(
-        F.avg((predicted == F.col("label")).cast("double")).alias("train_accuracy"),
-        F.count(F.lit(1)).alias("rows"),
+    features = stored_features(spark, base, out)
+    train_on(spark, features, out)
+    train = split_rows(features).where(F.col("split") == "train")
+    return accuracy(scored(spark, train, out)).withColumnRenamed("accuracy", "train_accuracy")
+
+
+def model_backtest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Predictions for the matches of ``BACKTEST_SEASON`` by models of ``BACKTEST_SEASONS``, beside what happened.
+
+    Leagues whose training matches lack a class of any market are left out. The held-out accuracy per league and
+    market is written to ``<out>/accuracy``.
+    """
+    out = out or run_folder(spark, "model_backtest")
+    features = stored_features(spark, base, out).where(F.col("played") == 1)
+    train_on(spark, features, out, BACKTEST_SEASONS)
+    complete = split_rows(features, BACKTEST_SEASONS).where(F.col("split") == "train").groupBy("league").agg(
+        *[F.size(F.collect_set(c)).alias(c) for c in CLASS_COLUMNS.values()]
+    ).where("wdw_class = 3 and dc = 2 and ou25 = 2")
+    held_out = features.where(F.col("season") == BACKTEST_SEASON).join(complete, "league", "left_semi")
+    scored(spark, held_out, out).write.mode("overwrite").parquet(f"{out}/backtest")
+    stored = spark.read.parquet(f"{out}/backtest")
+    accuracy(stored).write.mode("overwrite").parquet(f"{out}/accuracy")
+    return stored.select(
+        "match_id", "league", *[f"{m}_actual" for m in ft.MARKETS], *ft.MARKETS, "h_prob", "d_prob", "a_prob"
     )
 
 
 def refresh_incremental(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Ingest newly landed result files, then rebuild features, models and predictions only for the leagues
-    the new matches touch. Untouched leagues keep their stored predictions (dynamic partition overwrite).
+    the new matches touch, from all their matches, earlier ingests included. Other leagues keep what is stored.
 
-    Returns the refreshed leagues' predictions.
+    Returns the refreshed leagues' predictions: no rows when nothing new has landed.
     """
-    from pitchside.plans.results import results_ingest
-
     store = store or run_folder(spark, "refresh")
     appended = results_ingest(spark, base, store=f"{store}/ingest")
     touched = appended.select("league").distinct()
-    stored = t.match_history(spark, base).join(touched, "league", "left_semi")
-    new_rows = appended.select(
-        F.xxhash64("league", "match_date", "home_team", "away_team").alias("match_id"),
-        "league", "season", "match_date", F.lit(None).cast("string").alias("kickoff"), "home_team", "away_team",
-        F.col("home_goals").cast("string").alias("home_goals"), F.col("away_goals").cast("string").alias("away_goals"),
-        F.current_timestamp().alias("ingested_at"),
-    )
-    history_now = stored.select(*new_rows.columns).unionByName(new_rows)
+    if touched.isEmpty():
+        return spark.createDataFrame([], PREDICTION_COLUMNS)
+    matches = complete_history(spark, base, f"{store}/ingest").join(touched, "league", "left_semi")
     fixtures = t.fixture_lists(spark, base).join(touched, "league", "left_semi")
-    features = features_of_tables(history_now, fixtures, t.team_aliases(spark, base))
-    stored = predict_on(spark, store_features(spark, features, store), store)
+    features = store_features(spark, features_of_tables(matches, fixtures, t.team_aliases(spark, base)), store)
+    stored = predict_on(spark, features.join(touched, "league", "left_semi"), store)
     return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 
