@@ -8,13 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Points for a win, a draw and a loss.
-POINTS = {"W": 3, "D": 1, "L": 0}
-# Codes of the previous single result used as a categorical input: loss 0, draw 1, win 3.
-LAST_RESULT_CODE = {"L": 0, "D": 1, "W": 3}
-# Letters in alphabetical order with their digit in the form code, and the weight of each position:
-# the number of strings of length 1..5 that share a prefix ending at that position (121, 40, 13, 4, 1).
-FORM_DIGITS = {"D": 0, "L": 1, "W": 2}
+# The weight of each position in the form code: the number of strings of length 1..5 that share a prefix ending at that
+# position (121, 40, 13, 4, 1).
 FORM_MAX_LENGTH = 5
 FORM_WEIGHTS = [sum(3**k for k in range(FORM_MAX_LENGTH - i)) for i in range(FORM_MAX_LENGTH)]
 
@@ -34,6 +29,7 @@ def outcome_points(outcome) -> Column:
 
 
 def last_result_code(outcome) -> Column:
+    """The previous result as a model input: 0 for a loss, 1 for a draw, 3 for a win."""
     o = _col(outcome)
     return F.when(o == "W", 3).when(o == "D", 1).when(o == "L", 0)
 

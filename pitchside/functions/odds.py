@@ -48,10 +48,6 @@ def net_odds(c) -> Column:
     return F.coalesce(decimal_value(c) - F.lit(1.0), fraction_value(c))
 
 
-def is_readable(c) -> Column:
-    return net_odds(c).isNotNull()
-
-
 def round_half_away(x, digits: int) -> Column:
     """Round to ``digits`` places, halves away from zero, on the binary value scaled by ``10**digits``."""
     scale = float(10**digits)

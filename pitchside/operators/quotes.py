@@ -60,7 +60,8 @@ def latest_snapshot_rows(quotes: DataFrame) -> DataFrame:
     current = quotes.groupBy("venue").agg(
         F.max(F.struct("captured_at", "snapshot_id")).getField("snapshot_id").alias("snapshot_id")
     )
-    return quotes.join(current, ["venue", "snapshot_id"], "left_semi")
+    # One row per venue, so the quotes stay where they are.
+    return quotes.join(F.broadcast(current), ["venue", "snapshot_id"], "left_semi")
 
 
 def commission_attach(quotes: DataFrame, rates: DataFrame) -> DataFrame:

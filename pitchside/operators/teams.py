@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.functions.names import plain_spelling
+from pitchside.operators.ranking import Key, global_rank
+from pitchside.sources.tables import dimension
 
 
 def team_dictionary(clean: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Distinct names on either side of matches and fixtures, sorted by code point within each league.
 
-    The distinct runs before the window, so the window only sorts one row per team and league.
+    All names are ranked together and each league's first rank is taken off, so no task holds a whole league.
     """
     names = (
         clean.select("league", F.explode(F.array("home_team", "away_team")).alias("team"))
@@ -19,8 +21,11 @@ def team_dictionary(clean: DataFrame, fixtures: DataFrame) -> DataFrame:
         .where(F.col("team").isNotNull())
         .distinct()
     )
-    w = Window.partitionBy("league").orderBy("team")
-    return names.withColumn("team_id", (F.row_number().over(w) - 1).cast("int"))
+    ranked = global_rank(names, [Key("league"), Key("team")], name="_number")
+    first = ranked.groupBy("league").agg(F.min("_number").alias("_first"))
+    return ranked.join(dimension(first), "league").select(
+        "league", "team", (F.col("_number") - F.col("_first")).cast("int").alias("team_id")
+    )
 
 
 def team_encode(matches: DataFrame, team_ids: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ WITH lines AS (
 marked AS (
     SELECT *,
            CASE WHEN regexp_matches(line, '^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ') THEN 'day'
-                WHEN contains(line, '/') OR regexp_full_match(trim(line), '[0-9]+(\.[0-9]+)?') THEN 'odd' END AS marker,
+                WHEN contains(line, '/') AND regexp_full_match(trim(replace(line, '/', '')), '[0-9]+(\.[0-9]+)?') THEN 'odd' END AS marker,
            contains(line, ' vs ') AS is_name
     FROM lines
 ),

@@ -25,10 +25,3 @@ def replace_fixture_store(spark: SparkSession, fixtures: DataFrame, store: str |
     )
     stored = spark.read.parquet(store)
     return stored.select(*fixtures.columns)
-
-
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Write ``df`` as version ``version`` under ``root`` and return its folder."""
-    path = f"{root.rstrip('/')}/v{version:06d}"
-    df.write.mode("errorifexists").parquet(path)
-    return path

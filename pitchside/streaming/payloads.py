@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchside.operators import quotes as qt
-from pitchside.plans.feeds import QUOTE_COLUMNS, extracted_quotes, payload_rejects
+from pitchside.plans.feeds import QUOTE_COLUMNS, extracted_quotes, poll_rejects
 from pitchside.sources import store as st
 
 
@@ -19,7 +19,7 @@ def apply_payload_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ro
     quotes = extracted_quotes(batch).select(*QUOTE_COLUMNS)
     path = st.write_batch(quotes, f"{root}/quotes", str(batch_id))
     stored = spark.read.schema(quotes.schema).parquet(path)
-    st.write_batch(payload_rejects(batch), f"{root}/payload_rejects", str(batch_id))
+    st.write_batch(poll_rejects(batch), f"{root}/poll_rejects", str(batch_id))
     st.write_batch(qt.quote_rejects(stored), f"{root}/quote_rejects", str(batch_id))
 
 

@@ -81,7 +81,7 @@ def apply_quote_batch(
         alerts = batch_alerts(previous, batch, rates, alert_threshold)
         st.write_batch(alerts, f"{root}/{ALERTS}", str(batch_id))
     current = merge_snapshots(previous, batch)
-    st.write_batch(current.coalesce(1), state_root, str(batch_id))
+    st.write_batch(current, state_root, str(batch_id))
     if rates is not None:
         stored = spark.read.schema(batch.schema).parquet(f"{state_root}/batch={batch_id}")
         book = qt.book_rows(stored.where(F.col("event_name").isNotNull()), rates)

@@ -201,14 +201,35 @@ def test_smote_reaches_the_largest_class(spark, minority):
     assert counts == {0: 700, 1: 700}
 
 
-def test_a_truncated_payload_is_rejected_and_gives_no_empty_poll(spark):
+def test_unusable_polls_are_rejected_and_give_no_empty_poll(spark):
     # The payloads are made up for this test.
     at = dt.datetime(2019, 7, 1)
-    rows = [(1, "MK", "page", 10, at, at, '{"events": []}'), (2, "MK", "page", 11, at, at, '{"events": [{"name": "A v')]
+    name, price = '<b class="cell-text__line">A v B</b>', '<span class="js-oc-price js-not-in-slip">1/2</span>'
+    polls = {
+        10: [("MK", "page", '{"events": []}')],
+        11: [("MK", "page", '{"events": [{"name": "A v')],
+        12: [("MK", "page", '{"error": "busy"}')],
+        20: [("BX", kind, '{"result": []}') for kind in ("events", "markets", "books")],
+        21: [("BX", kind, '{"result": []}') for kind in ("events", "markets")],
+        22: [("BX", "events", '{"result": []}'), ("BX", "markets", None), ("BX", "books", '{"result": []}')],
+        30: [("SY", "page", "<div></div>")],
+        31: [("SY", "page", name + price)],
+        40: [("B3", "page", "Mon 01 Jul")],
+        41: [("B3", "page", "Mon 01 Jul\nAmes vs Bell\n1/2")],
+        42: [("B3", "page", "Service unavailable")],
+        # The names of a doubles match are no price.
+        43: [("B3", "page", "Mon 01 Jul\nAmes/Bell vs Cole/Dunn\n1/2\n6/4")],
+    }
+    rows = [(s, *payload) for s, payloads in polls.items() for payload in payloads]
     df = spark.createDataFrame(
-        rows,
+        [(i, venue, kind, s, at, at, text) for i, (s, venue, kind, text) in enumerate(rows)],
         "payload_id long, venue string, kind string, snapshot_id long, captured_at timestamp, received_at timestamp, "
         "payload string",
     )
-    assert [r.payload_id for r in feeds.payload_rejects(df).collect()] == [2]
-    assert [r.snapshot_id for r in feeds.extracted_quotes(df).collect()] == [10]
+    assert {r.snapshot_id: r.reason for r in feeds.poll_rejects(df).collect()} == {
+        11: "unparsable", 12: "unparsable", 21: "incomplete", 22: "missing", 31: "misaligned", 41: "misaligned",
+        42: "misaligned",
+    }
+    assert {r.snapshot_id: r.event_name for r in feeds.extracted_quotes(df).collect()} == {
+        10: None, 20: None, 30: None, 40: None, 43: "Ames/Bell vs Cole/Dunn"
+    }
