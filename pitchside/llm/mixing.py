@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.llm.store import Workspace
+from pitchside.llm.store import Workspace, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1.0, 2.0, 3.0)
@@ -117,7 +117,7 @@ def repetitions(
 def mixed(spark: SparkSession, docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it (see ``repetitions``), columns unchanged."""
     taken = repetitions(spark, docs, seed=seed, **options).where("copies > 0")
-    key, copies = "_mix_key", "_mix_copies"
+    key, copies = unused_name(docs, "mix_key"), unused_name(docs, "mix_copies")
     chosen = taken.select(F.col("row_key").alias(key), F.col("copies").cast("int").alias(copies))
     return (
         docs.withColumn(key, _row_key(seed))

@@ -17,12 +17,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm import words as w
 from pitchside.llm.components import components
-from pitchside.llm.store import Workspace
+from pitchside.llm.store import Workspace, unused_name
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
@@ -313,17 +313,15 @@ def keep_distinct(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     space = Workspace(spark, "distinct")
     groups = space.saved(duplicate_groups(spark, docs).select("doc_id", "text_key", "kept"))
-    key = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    id_name, key_name = unused_name(docs, "group_id"), unused_name(docs, "group_key")
+    key = [F.col("doc_id").alias(id_name), F.col("text_key").alias(key_name)]
+    same_text = F.xxhash64(F.col("text").cast("binary")) == F.col(key_name)
+    same_row = same_text & F.col("doc_id").cast("long").eqNullSafe(F.col(id_name))
     gone = groups.where("not kept").select(*key).distinct()
     # Both grow with the documents, so neither is sent to every task, however small it is now.
-    rest = docs.join(gone.hint("merge"), _same_row(), "left_anti")
+    rest = docs.join(gone.hint("merge"), same_row, "left_anti")
     repeated = space.saved(groups.where("kept").groupBy(*key).count().where("count > 1").drop("count"))
     if repeated.isEmpty():
         return rest
-    once = rest.join(repeated, _same_row(), "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, _same_row(), "left_anti").unionByName(once)
-
-
-def _same_row() -> Column:
-    same_text = F.xxhash64(F.col("text").cast("binary")) == F.col("_key")
-    return same_text & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+    once = rest.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return rest.join(repeated, same_row, "left_anti").unionByName(once)

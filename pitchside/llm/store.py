@@ -30,6 +30,14 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with leading underscores added until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def create(folder: str, suffix: str):
     """Open a new file under ``folder`` for writing: the stream and the file's address."""
     path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}{suffix}"

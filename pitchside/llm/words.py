@@ -49,11 +49,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 def keep_rows(docs: DataFrame, column: str, decide: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, whose text ``decide`` (binary texts to flags) wants to keep."""
 
+    # mapInArrow takes no column names with dots, so columns are numbered on the way.
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    at = docs.columns.index(column)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column):
-            yield batch.filter(pa.array(decide(batch.column(column).cast(pa.large_binary())), pa.bool_()))
+        for batch in slices(batches, f"c{at}"):
+            yield batch.filter(pa.array(decide(batch.column(at).cast(pa.large_binary())), pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
 
 
 def powers(n: int, base: int) -> np.ndarray:

@@ -287,6 +287,22 @@ def test_toxic_texts_are_found_among_held_out_ones(spark, odd_docs):
     assert len(got) == docs.count() and all(0 <= r.score <= 1 for r in got)
 
 
+def test_row_filters_leave_columns_with_clashing_names_alone(spark, odd_docs):
+    names = ["group_id", "group_key", "mix_key", "_Mix_Key", "mix_copies", "size", "text_key", "set_key", "part", "a.b"]
+    wide = odd_docs.withColumns({n: F.concat(F.lit(n), F.coalesce("doc_id", F.lit(-1))) for n in names})
+    benchmark = spark.createDataFrame([(1, odd_docs.where("doc_id = 2").first().text, 5)], "item_id long, text string, doc_id int")
+    for keep in (
+        quality.keep_good,
+        lambda docs: near_duplicates.keep_distinct(spark, docs),
+        lambda docs: contamination.drop_leaks(spark, docs, benchmark),
+        lambda docs: mixing.mixed(spark, docs),
+    ):
+        rows, plain = keep(wide).collect(), keep(odd_docs)
+        assert rows and rows[0].__fields__ == wide.columns
+        assert all(r[n] == f"{n}{-1 if r.doc_id is None else r.doc_id}" for r in rows for n in names)
+        assert sorted(map(str, (r.doc_id for r in rows))) == sorted(str(r.doc_id) for r in plain.collect())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
