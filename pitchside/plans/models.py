@@ -158,7 +158,8 @@ def log_odds(share: float) -> float:
 
 
 def train_models(spark: SparkSession, base: str, out: str | None = None, markets=ft.MARKETS) -> DataFrame:
-    """Fit and store every league's models; returns (league, market, model, feature, coefficient)."""
+    """Fit and store every league's models; returns (league, market, model, feature, coefficient,
+    converged)."""
     out = out or run_folder(spark, "models")
     return train_on(spark, stored_features(spark, base, out), out, markets=markets)
 
@@ -197,7 +198,7 @@ def train_on(
     coef["league"] = coef["model_key"].str.split("|").str[0]
     coef["model"] = coef["model_key"].str.split("|").str[1]
     coef["market"] = coef["model"].str.split("_").str[0]
-    table = spark.createDataFrame(coef[["league", "market", "model", "feature", "coefficient"]])
+    table = spark.createDataFrame(coef[["league", "market", "model", "feature", "coefficient", "converged"]])
     return replace_leagues(table, f"{out}/coefficients").select(*table.columns)
 
 

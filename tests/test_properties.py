@@ -69,6 +69,8 @@ def test_logistic_fit_recovers_a_planted_signal(spark):
     assert abs(got["x1"] - 1.2) < 0.2
     assert abs(got["x2"] + 0.4) < 0.1
     assert abs(got["(intercept)"] - 0.5) < 0.3
+    assert coef["converged"].all()
+    assert not md.fit_logistic(spark, df, {"m": ["x1", "x2"]}, label="y", max_iterations=2)["converged"].any()
 
 
 def _form_rows(history):
