@@ -43,20 +43,27 @@ def water_fill(sizes: np.ndarray, weights: np.ndarray, max_epochs: float = MAX_E
 def _repetitions(group: pd.DataFrame) -> pd.DataFrame:
     """Whole repetitions for every row, and one more for rows picked so that their words add up to the fraction.
 
-    Rows go from large to small (by powers of two) and at random within a size class. Each is taken if that brings
-    the running total nearer to its target; small rows at the end even out what large ones leave over.
+    Every row with words is picked with the fraction as its probability, whatever its size. Rows go from large to small
+    (by powers of two) and at random within a size class. After each, the chance of all later rows moves so that the
+    expected words stay on target; its two possible moves cancel out on average, which keeps every row's probability.
     """
     size = group["size"].to_numpy() * group["equal_rows"].to_numpy()
     rate = group["target"].to_numpy() / np.maximum(group["source_size"].to_numpy(), 1)
     whole = np.floor(rate + 1e-9)
-    part = np.maximum(rate - whole, 0)
+    draw = group["draw"].to_numpy()
     extra = np.zeros(len(size))
-    owed = 0.0
+    # All rows are of one source and start with one chance.
+    chance, left = max(float(rate[0] - whole[0]), 0.0), float(size.sum())
     for i in np.lexsort((group["row_key"], -np.frexp(size.astype(float))[1])):
-        owed += part[i] * size[i]
-        if size[i] and owed >= size[i] / 2:
-            extra[i], owed = 1, owed - size[i]
-    return group.drop(columns="part").assign(copies=(whole + extra).astype(np.int64))
+        if not size[i]:
+            continue
+        left -= size[i]
+        extra[i] = draw[i] < chance
+        if left and 0 < chance < 1:
+            # No further than to a chance of 0 or 1 on either side.
+            move = min(size[i] / left, chance / (1 - chance), (1 - chance) / chance)
+            chance = min(max(chance - move * (1 - chance) if extra[i] else chance + move * chance, 0.0), 1.0)
+    return group.drop(columns=["part", "draw"]).assign(copies=(whole + extra).astype(np.int64))
 
 
 def _row_key(seed: int) -> Column:
@@ -106,6 +113,7 @@ def repetitions(
         .agg(F.count(F.lit(1)).alias("equal_rows"))
         .join(targets, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("part", F.pmod("row_key", "parts"))
+        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("row_key"), 11) / F.lit(2.0**53))
         .drop("_source", "parts")
     )
     schema = "row_key long, doc_id long, source string, size long, equal_rows long, source_size long, target double"

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -156,6 +157,22 @@ def test_mix_meets_targets_and_reruns_agree(spark, odd_docs):
     assert mixed.count() == copies[0] and copies[1] <= 3
 
 
+def test_a_long_document_is_taken_as_often_as_its_source():
+    # One document of 20,000 words heads a group of short ones, whose source is mixed at 0.3.
+    sizes = np.array([20_000, *[100 + i % 300 for i in range(499)]])
+    taken, words = np.zeros(len(sizes)), []
+    rng = np.random.default_rng(5)
+    for _ in range(1000):
+        keys, draws = rng.integers(-(1 << 62), 1 << 62, len(sizes)), rng.random(len(sizes))
+        columns = {"row_key": keys, "draw": draws, "size": sizes, "equal_rows": 1, "part": 0}
+        group = pd.DataFrame(columns | {"source_size": sizes.sum(), "target": 0.3 * sizes.sum()})
+        copies = mixing._repetitions(group)["copies"].to_numpy()
+        taken += copies
+        words.append(copies @ sizes)
+    assert abs(taken[0] / 1000 - 0.3) < 0.06 and abs(taken[1:].mean() / 1000 - 0.3) < 0.01
+    assert np.abs(np.array(words) / sizes.sum() - 0.3).max() < 0.01
+
+
 def test_token_files_give_back_every_document(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
     docs = odd_docs.unionByName(spark.createDataFrame([(30, "It's <|endoftext|> İ, Σ. A　b", "a", "x")], DOCS))
