@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 5
+# Seven preceding bytes and the byte itself fill a 64-bit number.
+DEPTH = 7
 # Contexts of this many bytes split the tree into parts that are computed apart.
 SPLIT = 2
 END = 0xFF  # ends a text; never occurs in UTF-8

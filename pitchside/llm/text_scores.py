@@ -24,6 +24,8 @@ PART_KEYS = 100_000
 CACHE_BYTES = 128 << 20
 # The most frequent words: a list of fixed length that every scoring task gets.
 COMMON_WORDS = 50_000
+# What is left of a sequence after this shift names its part of the tree.
+PART_SHIFT = 8 * (ct.DEPTH + 1 - ct.SPLIT)
 SEQUENCE, WORD, TEXT = 0, 1, 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -82,7 +84,7 @@ def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sorted sequences and counts in pieces of at least ``PART_KEYS`` that never cut through a part of the tree."""
-    shift = np.uint64(8 * (ct.DEPTH + 1 - ct.SPLIT))
+    shift = np.uint64(PART_SHIFT)
     keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
         keys = np.concatenate([keys, np.asarray(batch.column("key")).view(np.uint64)])
@@ -104,7 +106,7 @@ def _tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Tree:
-    """The stored context tree. Short contexts are held here; longer ones lie in files by ranges of sequences."""
+    """The stored context tree. Short contexts are held here; longer ones lie in files by ranges of parts."""
 
     def __init__(self, short: list[tuple[np.ndarray, np.ndarray]], files: list[tuple[int, int, str]]):
         self.short, self.files = short, files
@@ -128,8 +130,9 @@ class Tree:
         # Sequences between two files have a context that training never met.
         empty = [(np.zeros(0, np.uint64), np.zeros(0, np.float32))] * (ct.DEPTH + 1 - ct.SPLIT)
         done = 0
-        for low, high, path in [*self.files, (1 << 63, 1 << 63, "")]:
-            first, last = np.searchsorted(packed, np.array([low, high], dtype=np.uint64))
+        parts = packed >> np.uint64(PART_SHIFT)
+        for low, high, path in [*self.files, (1 << 8 * ct.SPLIT, 1 << 8 * ct.SPLIT, "")]:
+            first, last = np.searchsorted(parts, np.array([low, high], dtype=np.uint64))
             if first > done:
                 out[done:first] = ct.code_lengths(packed[done:first], self.short + empty)
             if last > first:
@@ -147,11 +150,11 @@ class Tree:
 
 def build_tree(space: Workspace, counts: DataFrame) -> Tree:
     """Build the tree from ``key, n`` and store its parts. The driver sees contexts of up to ``SPLIT`` bytes only."""
-    shift = 8 * (ct.DEPTH + 1 - ct.SPLIT)
-    parts = counts.select("key", "n", F.shiftright("key", shift).alias("part")).repartitionByRange("part")
-    parts = space.saved(parts.sortWithinPartitions("key").select("key", "n"))
+    # Keys use all 64 bits, so Spark sees some as negative; within a part all have one sign and keep their order.
+    part = F.shiftrightunsigned("key", PART_SHIFT)
+    parts = space.saved(counts.select("key", "n").repartitionByRange(part).sortWithinPartitions(part, "key"))
     # Files keep their order and rows, but a task may get several, so parts are dealt again in both passes.
-    dealt = lambda: parts.repartitionByRange(F.shiftright("key", shift)).sortWithinPartitions("key")
+    dealt = lambda: parts.repartitionByRange(part).sortWithinPartitions(part, "key")
     tops = dealt().mapInArrow(_tops, "node long, zeros long, ones long, weighted double").toPandas().sort_values("node")
     level = ct.Level(tops["node"].to_numpy().view(np.uint64), tops["zeros"].to_numpy(), tops["ones"].to_numpy())
     # Their own part of the tree has already weighted these nodes.
@@ -175,7 +178,7 @@ def build_tree(space: Workspace, counts: DataFrame) -> Tree:
             out, path = create(folder, ".npz")
             with out:
                 out.write(content.getbuffer())
-            low, high = int(keys[0]) >> shift << shift, ((int(keys[-1]) >> shift) + 1) << shift
+            low, high = int(keys[0]) >> PART_SHIFT, (int(keys[-1]) >> PART_SHIFT) + 1
             yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([high]), pa.array([path])], ["low", "high", "path"])
 
     files = space.saved(dealt().mapInArrow(store, "low long, high long, path string"))

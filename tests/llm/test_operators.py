@@ -269,11 +269,38 @@ def test_context_tree_is_a_distribution():
     ones = np.ones(len(levels[0].keys))
     tables = context_tree.predictions(levels, 0 * ones, ones)[0]
     for context in (b"abrac", b"zzabr", b"\xff\xff\xff\xff\xff"):
-        start = int.from_bytes(context[::-1], "big") << 8
-        logs = context_tree.code_lengths(np.arange(start, start + 256, dtype=np.uint64), tables)
+        start = int.from_bytes(context.rjust(context_tree.DEPTH, b"\xff")[::-1], "big") << 8
+        logs = context_tree.code_lengths(np.uint64(start) + np.arange(256, dtype=np.uint64), tables)
         assert np.exp(logs).sum() == pytest.approx(1)
 
 
+def one_tree(sequences):
+    """The prediction tables of one tree over all ``sequences``."""
+    keys, counts = np.unique(sequences, return_counts=True)
+    levels = context_tree.levels_between(context_tree.Level(*context_tree.decisions(keys, counts)), context_tree.DEPTH, 0)
+    ones = np.ones(len(levels[0].keys))
+    return context_tree.predictions(levels, 0 * ones, ones)[0]
+
+
+def sequences_of(text):
+    return context_tree.sequences(np.frombuffer(b"\xff" * context_tree.DEPTH + text, np.uint8))
+
+
+def test_a_byte_seven_places_back_tells_what_follows():
+    rng = random.Random(3)
+    text = b"".join(rng.choice([b"1-same-x", b"2-same-y"]) for _ in range(400))
+    logs = context_tree.code_lengths(sequences_of(b"1-same-x2-same-y"), one_tree(sequences_of(text)))
+    assert np.exp(logs[[7, 15]]).min() > 0.9
+
+
+def test_scores_from_stored_parts_equal_those_of_one_tree(spark, odd_docs):
+    got = text_scores.score_texts(spark, odd_docs, F.lit(False)).collect()
+    texts = [(r.doc_id, sequences_of(lower(r.text).encode() + b"\xff")) for r in odd_docs.collect()]
+    tables = one_tree(np.concatenate([t for _, t in texts]))
+    want = {doc_id: context_tree.code_lengths(t, tables).sum() / np.log(10) for doc_id, t in texts}
+    assert len(got) == len(texts) and all(r.score == pytest.approx(want[r.doc_id], rel=1e-5) for r in got)
+
+
 def test_scores_of_held_out_texts_beat_word_frequencies(spark, odd_docs):
     rng = random.Random(2)
     parts = ["ba", "ke", "lo", "mi", "nu"]
