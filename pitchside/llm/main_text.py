@@ -9,9 +9,11 @@ furniture (menus, adverts, comments and the like) is left out even where it vari
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Generator, Iterable, Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -41,33 +43,25 @@ MARKS = frozenset(
 )
 # A start tag of these closes an open paragraph; list items, cells and rows close their own kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
-MAX_DEPTH = 150
 # A slot is template if it has one text in at least this many pages, and this share of the host's.
 MIN_PAGES, MIN_SHARE = 5, 0.5
+ROOT_SLOT = "page"
 _WORD = re.compile(r"[a-z]+")
+# White space by code point; the last entry stands for all higher ones.
+_SPACES = np.array([chr(i).isspace() for i in range(0x3002)])
 
 
 class Node:
     """An element: its children are elements and strings in page order."""
 
-    __slots__ = ("tag", "attributes", "children", "slot")
+    __slots__ = ("tag", "attributes", "children", "slot", "mark")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes, self.children, self.slot = tag, attributes, [], ""
+        self.tag, self.attributes, self.children, self.slot, self.mark = tag, attributes, [], "", None
 
     def elements(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
 
-    def text(self) -> str:
-        parts, stack = [], [self]
-        while stack:
-            at = stack.pop()
-            if isinstance(at, str):
-                parts.append(at)
-            else:
-                stack.extend(reversed(at.children))
-        return " ".join("".join(parts).split())
-
     @property
     def is_furniture(self) -> bool:
         if self.tag in FURNITURE or (self.attributes.get("role") or "").lower() in ROLES:
@@ -83,29 +77,37 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
         self.open = [self.root]
+        self.open_tags = Counter()
+
+    def end_from(self, i: int) -> None:
+        self.open_tags.subtract(node.tag for node in self.open[i:])
+        del self.open[i:]
 
     def handle_starttag(self, tag, attrs):
         if tag == "html":
             return
         ends = CLOSES.get(tag, {"p"} if tag in BLOCKS else None)
-        if ends:
+        if ends and any(self.open_tags[t] for t in ends):
             for i in range(len(self.open) - 1, 0, -1):
                 if self.open[i].tag in ends:
-                    del self.open[i:]
+                    self.end_from(i)
                 elif self.open[i].tag in BLOCKS:
                     break
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
             self.open.append(node)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self.end_from(i)
                 return
             if tag not in BLOCKS and self.open[i].tag in BLOCKS:
                 return
@@ -132,42 +134,110 @@ def _runs(node: Node) -> list[list[Node]]:
     return runs
 
 
-def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-preserving match of two trees with equal roots, and its pairs."""
-    if a.tag != b.tag:
-        return 0, []
+def _matched(a: Node, b: Node) -> Generator[tuple[Node, Node], tuple, tuple]:
+    """Match two trees with equal roots. Yields pairs of children to match first and is sent their results.
+
+    A result is the size of the match, both roots, and for each matched slot its elements in both trees and its result.
+    """
     left, right = _runs(a), _runs(b)
     best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i, x in enumerate(left, 1):
         for j, y in enumerate(right, 1):
-            size, pairs = match(x[0], y[0])
-            options = [(best[i - 1][j][0], None), (best[i][j - 1][0], None), (best[i - 1][j - 1][0] + size, pairs)]
-            best[i][j] = max(options, key=lambda o: o[0]) if size else max(options[:2], key=lambda o: o[0])
-    pairs, i, j = [(a, b)], len(left), len(right)
+            options = [(best[i - 1][j][0], None), (best[i][j - 1][0], None)]
+            if x[0].tag == y[0].tag:
+                inner = yield x[0], y[0]
+                options.append((best[i - 1][j - 1][0] + inner[0], inner))
+            best[i][j] = max(options, key=lambda o: o[0])
+    slots, i, j = [], len(left), len(right)
     while i and j:
-        size, matched = best[i][j]
-        if matched:
-            # All elements of a repeated slot share the slot of its first.
-            pairs += matched + [(left[i - 1][0], y) for y in right[j - 1][1:]]
+        size, inner = best[i][j]
+        if inner:
+            slots.append((left[i - 1][0], right[j - 1], inner))
             i, j = i - 1, j - 1
         elif size == best[i - 1][j][0]:
             i -= 1
         else:
             j -= 1
-    return best[-1][-1][0] + 1, pairs
+    return best[-1][-1][0] + 1, a, b, slots
+
+
+def match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
+    """Simple tree matching: the largest order-preserving match of two trees with equal roots, and its pairs."""
+    if a.tag != b.tag:
+        return 0, []
+    # Pages may nest deeper than Python calls can.
+    running, result = [_matched(a, b)], None
+    while running:
+        try:
+            inner = running[-1].send(result)
+        except StopIteration as done:
+            running.pop()
+            result = done.value
+        else:
+            running.append(_matched(*inner))
+            result = None
+    pairs, found = [], [result]
+    while found:
+        _, x, y, slots = found.pop()
+        pairs.append((x, y))
+        for first, others, inner in slots:
+            # All elements of a repeated slot share the slot of its first.
+            pairs += [(first, other) for other in others[1:]]
+            found.append(inner)
+    return result[0], pairs
 
 
 def name_slots(root: Node) -> None:
-    """Name every element of a reference page by its path of tags and classes, without digits."""
-    stack = [(root, "")]
+    """Name every element of a reference page by a digest of its path of tags and classes, without digits."""
+    root.slot = ROOT_SLOT
+    stack = [root]
     while stack:
-        node, path = stack.pop()
-        node.slot = f"{path}/{node.tag}.{re.sub('[0-9]+', '', node.attributes.get('class') or '')}"
-        stack.extend((child, node.slot) for child in node.elements())
+        node = stack.pop()
+        for child in node.elements():
+            name = re.sub("[0-9]+", "", child.attributes.get("class") or "")
+            child.slot = xxhash.xxh3_128_hexdigest(f"{node.slot}/{child.tag}.{name}".encode("utf-8", "replace"))
+            stack.append(child)
+
 
+def mark_texts(root: Node) -> None:
+    """Give every element that has text a number for it, equal for texts that differ in white space only.
 
-def text_mark(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+    All numbers come from running sums over the page's text, so nesting does not multiply the work.
+    """
+    parts: list[str] = []
+    nodes: list[Node] = []
+    start: list[int] = []
+    end: list[int] = []
+    length = 0
+    stack: list[Node | str | int] = [root]
+    while stack:
+        at = stack.pop()
+        if isinstance(at, str):
+            parts.append(at)
+            length += len(at)
+        elif isinstance(at, int):
+            end[at] = length
+        else:
+            stack.append(len(nodes))
+            nodes.append(at)
+            start.append(length)
+            end.append(length)
+            stack.extend(reversed(at.children))
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    space = _SPACES[np.minimum(codes, len(_SPACES) - 1)]
+    # Each run of white space counts as one space.
+    kept = ~space
+    kept[:1] = True
+    kept[1:] |= ~space[:-1]
+    place = w.prefix_sums(kept)
+    codes, space = np.where(space, 32, codes)[kept].astype(np.uint64), np.append(space[kept], False)
+    sums = w.prefix_sums(w.mixed(codes + np.uint64(1)) * w.powers(len(codes), w.BASE))
+    first, last = place[start], place[end]
+    first = first + (space[first] & (first < last))
+    last = last - (space[last - 1] & (first < last))
+    marks = w.span_hashes(sums, first, last).view(np.int64).tolist()
+    for node, mark, has_text in zip(nodes, marks, (first < last).tolist()):
+        node.mark = mark if has_text else None
 
 
 def _slot_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +248,7 @@ def _slot_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[str, str], list[int]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             page = parse((html or b"").decode("utf-8", "replace"))
+            mark_texts(page)
             if host not in references:
                 references[host] = page
                 name_slots(page)
@@ -186,8 +257,7 @@ def _slot_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pairs = match(references[host], page)[1]
             in_page: dict[str, tuple[int, int]] = {}
             for reference, node in pairs:
-                if text := node.text():
-                    mark = text_mark(text)
+                if (mark := node.mark) is not None:
                     low, high = in_page.get(reference.slot, (mark, mark))
                     in_page[reference.slot] = (min(low, mark), max(high, mark))
             for slot, (low, high) in in_page.items():
@@ -210,7 +280,7 @@ def induce_templates(space: Workspace, pages: DataFrame) -> DataFrame:
     )
     slots = space.saved(slots)
     # The root slot is the whole page: it counts the host's pages and tells whether they differ.
-    whole = slots.where("slot = '/html.'").where("low < high").select("host", F.col("pages").alias("of"))
+    whole = slots.where(F.col("slot") == ROOT_SLOT).where("low < high").select("host", F.col("pages").alias("of"))
     fixed = slots.where(f"low = high and pages >= {MIN_PAGES}").join(whole, "host").where(F.col("pages") >= MIN_SHARE * F.col("of"))
     return space.saved(fixed.groupBy("host").agg(F.collect_set("low").alias("template")))
 
@@ -245,9 +315,17 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             blocks.append(text)
         held.clear()
 
-    def visit(node: Node) -> None:
-        for child in node.children:
-            if isinstance(child, str):
+    root = parse(html)
+    if template:
+        mark_texts(root)
+    for article in _articles(root):
+        # None stands for the end of a block.
+        stack: list[Node | str | None] = [None, *reversed(article.children)]
+        while stack:
+            child = stack.pop()
+            if child is None:
+                end_block()
+            elif isinstance(child, str):
                 held.append(child)
             elif child.tag == "br":
                 held.append(" ")
@@ -257,15 +335,11 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
             elif child.tag in BLOCKS:
                 end_block()
                 # Only whole blocks are template: a word that every page stresses belongs to its sentence.
-                if not template or text_mark(child.text()) not in template:
-                    visit(child)
-                    end_block()
+                if child.mark is None or child.mark not in template:
+                    stack.append(None)
+                    stack.extend(reversed(child.children))
             else:
-                visit(child)
-
-    for article in _articles(parse(html)):
-        visit(article)
-        end_block()
+                stack.extend(reversed(child.children))
     return "\n\n".join(blocks)
 
 

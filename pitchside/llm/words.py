@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 # Numpy temporaries take about 60 bytes for each byte of text, so a slice needs about 120 MB.
 SLICE_BYTES = 2 << 20
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(BASE, -1, 1 << 64)
 _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -93,7 +93,7 @@ def rolling(hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` consecutive entries, by its first position."""
     if len(hashes) < n:
         return np.zeros(0, dtype=np.uint64)
-    sums = prefix_sums(hashes * powers(len(hashes), _BASE))
+    sums = prefix_sums(hashes * powers(len(hashes), BASE))
     first = np.arange(len(hashes) - n + 1)
     return span_hashes(sums, first, first + n)
 
@@ -146,5 +146,5 @@ def split(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False)
     values = _VALUES.copy()
     if lower:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    sums = prefix_sums(values[data] * powers(len(data), _BASE))
+    sums = prefix_sums(values[data] * powers(len(data), BASE))
     return Words(data, offsets, start, end, np.searchsorted(start, offsets), span_hashes(sums, start, end), sums)

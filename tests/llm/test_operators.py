@@ -262,6 +262,18 @@ def test_main_text_drops_furniture_and_template(spark):
     assert got[20] == got[21] == ""
 
 
+def test_deeply_nested_pages_keep_their_article_and_drop_scripts():
+    deep = 20_000
+    inner = "<script>var a;</script><nav>menu</nav><p>Deep</p>"
+    page = f"<article><p>First</p>{'<div>' * deep}{inner}{'</div>' * deep}<p>Last</p></article><p>outside</p>"
+    assert main_text.main_text(page) == "First\n\nDeep\n\nLast"
+    root = main_text.parse(page)
+    main_text.mark_texts(root)
+    main_text.name_slots(root)
+    assert main_text.match(root, root)[0] > deep
+    assert main_text.main_text(page, frozenset([root.elements()[0].elements()[0].mark])) == "Deep\n\nLast"
+
+
 def test_context_tree_is_a_distribution():
     data = np.frombuffer(b"\xff" * context_tree.DEPTH + b"abracadabra abracadabra\xff", np.uint8)
     keys, counts = np.unique(context_tree.sequences(data), return_counts=True)
