@@ -3,7 +3,8 @@
 Pages of one host are aligned by simple tree matching. A slot of the aligned trees that always holds the same text
 belongs to the host's template; slots that vary hold content. Templates come from a first scan over all pages,
 summed up by host and slot, and a second scan extracts each page's article without them. What names itself as page
-furniture (menus, adverts, comments and the like) is left out even where it varies.
+furniture (menus, adverts, comments and the like) is left out even where it varies, unless its text shows that it holds
+the article: wrappers around a whole article often have such names.
 """
 
 from __future__ import annotations
@@ -34,13 +35,18 @@ FURNITURE = frozenset(
     "select style svg template textarea title".split()
 )
 ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Words in a class or id that mark page furniture.
+# Words in a class or id that hint at page furniture, and those that hint at texts beside the article.
 MARKS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disclaimer disqus footer form masthead menu modal nav navbar navigation newsletter notice notices popup "
-    "promo promotion recommended related replies reply respond share sharing sidebar signup social sponsor sponsored "
-    "subscribe subscription teaser toolbar widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs consent cookie cookies disclaimer "
+    "footer form masthead menu modal nav navbar navigation newsletter notice notices popup share sharing sidebar signup "
+    "social subscribe subscription toolbar widget".split()
 )
+OTHER_TEXTS = frozenset(
+    "comment comments disqus promo promotion recommended related replies reply respond sponsor sponsored teaser".split()
+)
+PLAIN, MARKED, OTHER = 0, 1, 2
+# A page with fewer words than this outside other texts may have its article in one of them.
+FEW_WORDS = 20
 # A start tag of these closes an open paragraph; list items, cells and rows close their own kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # A slot is template if it has one text in at least this many pages, and this share of the host's.
@@ -54,20 +60,26 @@ _SPACES = np.array([chr(i).isspace() for i in range(0x3002)])
 class Node:
     """An element: its children are elements and strings in page order."""
 
-    __slots__ = ("tag", "attributes", "children", "slot", "mark")
+    __slots__ = ("tag", "attributes", "children", "slot", "mark", "kind", "words", "holds_article")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag, self.attributes, self.children, self.slot, self.mark = tag, attributes, [], "", None
+        self.kind, self.words, self.holds_article = PLAIN, (0, 0, 0), False
 
     def elements(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
 
     @property
     def is_furniture(self) -> bool:
-        if self.tag in FURNITURE or (self.attributes.get("role") or "").lower() in ROLES:
-            return True
-        names = f"{self.attributes.get('class') or ''} {self.attributes.get('id') or ''}"
-        return self.tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(_WORD.findall(names.lower()))
+        return self.tag in FURNITURE or ("role" in self.attributes and (self.attributes["role"] or "").lower() in ROLES)
+
+    @property
+    def is_article(self) -> bool:
+        return self.tag == "article" or self.attributes.get("itemprop") == "articleBody"
+
+    @property
+    def is_main(self) -> bool:
+        return self.tag == "main" or self.attributes.get("role") == "main"
 
 
 class TreeBuilder(HTMLParser):
@@ -285,23 +297,70 @@ def induce_templates(space: Workspace, pages: DataFrame) -> DataFrame:
     return space.saved(fixed.groupBy("host").agg(F.collect_set("low").alias("template")))
 
 
+def _named_kind(node: Node) -> int:
+    """What the class and id of an element hint at."""
+    if not node.attributes or node.tag in ("html", "body") or node.is_article or node.is_main:
+        return PLAIN
+    names = _WORD.findall(f"{node.attributes.get('class') or ''} {node.attributes.get('id') or ''}".lower())
+    return PLAIN if not names else MARKED if not MARKS.isdisjoint(names) else OTHER if not OTHER_TEXTS.isdisjoint(names) else PLAIN
+
+
+def weigh(root: Node, template: frozenset[int]) -> None:
+    """Set each element's kind, its words by kind (without links, furniture and template) and whether it holds an article."""
+    nodes = [root]
+    for node in nodes:
+        nodes.extend(node.elements())
+    for node in reversed(nodes):
+        node.kind = _named_kind(node)
+        if node.is_furniture or (node.mark in template and node.tag in BLOCKS):
+            continue
+        words = [0, 0, 0]
+        for child in node.children:
+            if isinstance(child, str):
+                words[PLAIN] += len(child.split())
+            else:
+                for kind, count in enumerate(child.words):
+                    words[max(kind, child.kind)] += count
+                if child.kind != OTHER:
+                    node.holds_article |= child.is_article or child.is_main or child.holds_article
+        if node.tag != "a":
+            node.words = tuple(words)
+
+
+def _belongs(child: Node, around: tuple[int, int, int]) -> bool:
+    """Whether an element is part of the article that has ``around`` words by kind, for all its name may say."""
+    if child.kind == PLAIN:
+        return True
+    plain, marked, other = around
+    in_other = other > plain + marked and plain + marked < FEW_WORDS
+    if child.kind == OTHER:
+        return in_other
+    return child.holds_article or (marked > plain and not in_other and sum(child.words) > 0)
+
+
 def _articles(root: Node) -> list[Node]:
-    """The outermost article elements that are not furniture; else the main elements; else the whole page."""
-    for is_wanted in (
-        lambda n: n.tag == "article" or n.attributes.get("itemprop") == "articleBody",
-        lambda n: n.tag == "main" or n.attributes.get("role") == "main",
-    ):
-        found, stack = [], [root]
+    """The outermost article elements; else the main elements; else the whole page.
+
+    Those in marked elements count if they have more words than those outside, or than the page's plain text if there are
+    none outside.
+    """
+    for is_wanted in (lambda n: n.is_article, lambda n: n.is_main):
+        found, stack = [], [(root, PLAIN)]
         while stack:
-            node = stack.pop()
+            node, kind = stack.pop()
             if node.is_furniture:
                 continue
+            kind = max(kind, node.kind)
             if is_wanted(node):
-                found.append(node)
-            else:
-                stack.extend(reversed(node.elements()))
-        if found:
-            return found
+                found.append((kind, node))
+            elif kind != OTHER:
+                stack.extend((child, kind) for child in reversed(node.elements()))
+        plain = [node for kind, node in found if kind == PLAIN]
+        outside = sum(sum(n.words) for n in plain) if plain else root.words[PLAIN]
+        if sum(sum(n.words) for kind, n in found if kind == MARKED) > outside:
+            return [node for _, node in found]
+        if plain:
+            return plain
     return [root]
 
 
@@ -318,28 +377,33 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     root = parse(html)
     if template:
         mark_texts(root)
+    weigh(root, template)
     for article in _articles(root):
-        # None stands for the end of a block.
-        stack: list[Node | str | None] = [None, *reversed(article.children)]
+        # Each entry comes with the words around it; None stands for the end of a block.
+        stack: list[tuple[Node | str | None, tuple[int, int, int]]] = [(None, article.words)]
+        stack.extend((c, article.words) for c in reversed(article.children))
         while stack:
-            child = stack.pop()
+            child, around = stack.pop()
             if child is None:
                 end_block()
-            elif isinstance(child, str):
+                continue
+            if isinstance(child, str):
                 held.append(child)
-            elif child.tag == "br":
+                continue
+            if child.tag == "br":
                 held.append(" ")
-            elif child.is_furniture:
-                if child.tag in BLOCKS:
-                    end_block()
-            elif child.tag in BLOCKS:
+                continue
+            is_block = child.tag in BLOCKS
+            if is_block:
                 end_block()
-                # Only whole blocks are template: a word that every page stresses belongs to its sentence.
-                if child.mark is None or child.mark not in template:
-                    stack.append(None)
-                    stack.extend(reversed(child.children))
-            else:
-                stack.extend(reversed(child.children))
+            # Only whole blocks are template: a word that every page stresses belongs to its sentence.
+            if child.is_furniture or not _belongs(child, around) or (is_block and child.mark in template):
+                continue
+            if is_block:
+                stack.append((None, around))
+            # What lies in a named element is judged by what else is in that element.
+            inner = around if child.kind == PLAIN else child.words
+            stack.extend((c, inner) for c in reversed(child.children))
     return "\n\n".join(blocks)
 
 

@@ -262,6 +262,24 @@ def test_main_text_drops_furniture_and_template(spark):
     assert got[20] == got[21] == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content-sidebar-wrap'><article>{0}</article><div class='comments'><article>me</article></div></div>",
+        "<div>Our site</div><div class='elementor-widget'><div>{0}</div></div><div class='widget'><a>Share</a></div>",
+        "<article>Old news</article><div class='social'><article>{0}</article></div>",
+        "<div class='has-comments'>{0}<div class='comments'>me too</div></div><div class='ad'>Buy now</div>",
+        "<div>A long plain notice of more words than the article itself has in it</div><div class='widget'><article>{0}</article></div>",
+        "<article>{0}<div class='ad'>Buy now</div></article><div class='related'><article>Other story</article></div>",
+    ],
+)
+def test_wrappers_named_like_furniture_keep_their_article(page):
+    # Made-up pages.
+    text = main_text.main_text(page.format("<p>One two three four five.</p><p>Six seven eight.</p>"))
+    assert "One two three four five.\n\nSix seven eight." in text
+    assert not any(word in text for word in ("me", "Share", "Buy", "Other"))
+
+
 def test_deeply_nested_pages_keep_their_article_and_drop_scripts():
     deep = 20_000
     inner = "<script>var a;</script><nav>menu</nav><p>Deep</p>"
