@@ -203,6 +203,36 @@ def test_smote_reaches_the_largest_class(spark, minority):
     assert counts == {0: 700, 1: 700}
 
 
+def test_smote_leaves_a_class_of_one_row_as_it_is(spark):
+    df = spark.createDataFrame([("x", int(i == 0), i, float(i)) for i in range(9)], "league string, y int, id long, a double")
+    assert sorted(r.y for r in md.smote(df, ["league"], "y", ["a"], "id").collect()) == [0] * 8 + [1]
+
+
+def test_smote_neighbours_are_the_nearest_of_the_whole_class(spark):
+    # More rows than one block holds, in many dimensions.
+    rng, n, names = np.random.default_rng(8), 2500, [f"f{i}" for i in range(20)]
+    z = rng.normal(size=(n, len(names)))
+    rows = [(0, i, int(i % 50 == 0), i // md.SMOTE_BLOCK, [0, 1], x.tolist()) for i, x in enumerate(z)]
+    placed = spark.createDataFrame(rows, "y int, _k long, _copies int, _block int, _blocks array<int>, _z array<double>")
+    got = {r._k: {near.k for near in r._near} for r in md._nearest(placed, ["y"]).collect()}
+    assert len(got) == 50
+    for k, near in got.items():
+        assert near == set((np.argsort(((z - z[k]) ** 2).sum(axis=1))[1:6]).tolist())
+
+
+def test_smote_rows_lie_between_near_neighbours_of_a_large_class(spark):
+    # Groups of six close rows far from all others: a synthetic row must lie near an original one of its class.
+    rng, names = np.random.default_rng(9), [f"f{i}" for i in range(20)]
+    centres = np.repeat(rng.normal(size=(100, 20)) * 10, 6, axis=0)
+    small = centres + rng.normal(size=centres.shape) * 0.01
+    rows = [(1, i, *map(float, x)) for i, x in enumerate(small)]
+    rows += [(0, 1000 + i, *map(float, x)) for i, x in enumerate(rng.normal(size=(900, 20)))]
+    df = spark.createDataFrame(rows, "y int, id long, " + ", ".join(f"{f} double" for f in names)).withColumn("league", F.lit("L"))
+    made = np.array([[r[f] for f in names] for r in md.smote(df, ["league"], "y", names, "id").where("synthetic").collect()])
+    assert len(made) == 300
+    assert max(np.sqrt(((small - x) ** 2).sum(axis=1)).min() for x in made) < 1
+
+
 def test_unusable_polls_are_rejected_and_give_no_empty_poll(spark):
     # The payloads are made up for this test.
     at = dt.datetime(2019, 7, 1)
