@@ -13,6 +13,7 @@ from pitchside.llm import (
     mixing,
     near_duplicates,
     quality,
+    substring_duplicates,
     text_scores,
     token_files,
     toxicity,
@@ -87,3 +88,9 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(spark, read_table(spark, base, "pages"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that occur earlier: word counts and a digest of what is left."""
+    found = substring_duplicates.remove_copies(spark, read_table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

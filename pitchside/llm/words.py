@@ -148,3 +148,22 @@ def split(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False)
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     sums = prefix_sums(values[data] * powers(len(data), BASE))
     return Words(data, offsets, start, end, np.searchsorted(start, offsets), span_hashes(sums, start, end), sums)
+
+
+def joined(words: Words, kept: np.ndarray) -> pa.Array:
+    """The texts made of the words that ``kept`` flags, joined by single spaces."""
+    chosen = np.flatnonzero(kept)
+    text = words.text[chosen]
+    follows = np.zeros(len(chosen), dtype=bool)
+    follows[1:] = text[1:] == text[:-1]
+    change = np.zeros(len(words.data) + 1, dtype=np.int8)
+    change[words.start[chosen]] += 1
+    change[words.end[chosen]] -= 1
+    used = np.cumsum(change, dtype=np.int8)[:-1].astype(bool)
+    # A word that is not its text's first has a separator before it, which becomes the space.
+    spaces = words.start[chosen[follows]] - 1
+    used[spaces] = True
+    data = words.data.copy()
+    data[spaces] = 0x20
+    offsets = prefix_sums(used)[words.text_start].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[used]))
