@@ -153,7 +153,7 @@ def apply_repairs(ordered: DataFrame, found: DataFrame) -> DataFrame:
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digest, current, kind = None, None, None
-    pack = lambda done: pa.RecordBatch.from_arrays([pa.array([c for c, _ in done], kind), pa.array([d for _, d in done])], ["conv_id", "sha256"])
+    pack = lambda done: pa.RecordBatch.from_arrays([pa.array([c for c, _ in done], kind), pa.array([d for _, d in done], pa.string())], ["conv_id", "sha256"])
     for batch in batches:
         kind, done = batch.schema.field("conv_id").type, []
         for conv_id, place, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "place", "role", "text"))):
