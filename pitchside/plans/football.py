@@ -1,6 +1,7 @@
 """Football jobs over the stored tables: cleaning, fixtures and form features.
 
-Each function takes a session and the folder holding the stored tables and returns a lazy DataFrame.
+Each function takes a session and the folder holding the stored tables and returns a lazy DataFrame. Jobs over played
+matches also take ``ingested``, the folder of a result ingest, whose matches they then count too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pitchside.functions.dates import next_weekday as next_weekday_expr
 from pitchside.functions.dates import season_code
 from pitchside.operators import fixtures as fx
 from pitchside.operators import form, history, teams
+from pitchside.plans.results import played_matches
 from pitchside.sources import tables as t
 
 LAGS = range(1, 6)
@@ -20,13 +22,13 @@ LAGS = range(1, 6)
 # ----- history ------------------------------------------------------------------------------------------
 
 
-def clean_history(spark: SparkSession, base: str) -> DataFrame:
-    return history.clean_history(t.match_history(spark, base))
+def clean_history(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return history.clean_history(played_matches(spark, base, ingested))
 
 
-def history_load(spark: SparkSession, base: str) -> DataFrame:
+def history_load(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
     """Typed, de-duplicated played matches, one row per match."""
-    return clean_history(spark, base).select(
+    return clean_history(spark, base, ingested).select(
         "match_id", "league", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals", "result"
     )
 
@@ -50,17 +52,17 @@ def next_weekday(spark: SparkSession, base: str) -> DataFrame:
     return d.select("match_date", next_weekday_expr("match_date").alias("next_weekday"))
 
 
-def goal_flags(spark: SparkSession, base: str) -> DataFrame:
-    return form.goal_flags(clean_history(spark, base))
+def goal_flags(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return form.goal_flags(clean_history(spark, base, ingested))
 
 
-def match_points(spark: SparkSession, base: str) -> DataFrame:
-    return form.match_points(clean_history(spark, base))
+def match_points(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return form.match_points(clean_history(spark, base, ingested))
 
 
-def market_targets(spark: SparkSession, base: str) -> DataFrame:
+def market_targets(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
     """wdw_signed (H 3, D 0, A -3) for correlation, wdw_class (D 0, A 1, H 2) for training, dc, ou25."""
-    m = clean_history(spark, base)
+    m = clean_history(spark, base, ingested)
     r = F.col("result")
     return m.select(
         "match_id",
@@ -71,8 +73,8 @@ def market_targets(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def team_perspective(spark: SparkSession, base: str) -> DataFrame:
-    return form.team_perspective(clean_history(spark, base)).select(
+def team_perspective(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return form.team_perspective(clean_history(spark, base, ingested)).select(
         "match_id", "venue", "league", "season", "match_date", "team", "opponent",
         "goals_for", "goals_against", "outcome",
     )
@@ -81,29 +83,29 @@ def team_perspective(spark: SparkSession, base: str) -> DataFrame:
 # ----- form windows over played history -------------------------------------------------------------------
 
 
-def history_form(spark: SparkSession, base: str) -> DataFrame:
+def history_form(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
     """One row per played match with both sides' window values (see ``form.team_windows``)."""
-    return form.match_form(clean_history(spark, base))
+    return form.match_form(clean_history(spark, base, ingested))
 
 
-def form_string(spark: SparkSession, base: str) -> DataFrame:
-    return history_form(spark, base).select("match_id", "home_form", "away_form")
+def form_string(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return history_form(spark, base, ingested).select("match_id", "home_form", "away_form")
 
 
-def form_points(spark: SparkSession, base: str) -> DataFrame:
-    f = history_form(spark, base)
+def form_points(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    f = history_form(spark, base, ingested)
     cols = [F.col(f"home_trend_{k}").alias("htrend" if k == 1 else f"htrend{k}") for k in LAGS]
     cols += [F.col(f"away_trend_{k}").alias("atrend" if k == 1 else f"atrend{k}") for k in LAGS]
     return f.select("match_id", *cols)
 
 
-def season_form_total(spark: SparkSession, base: str) -> DataFrame:
-    f = history_form(spark, base)
+def season_form_total(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    f = history_form(spark, base, ingested)
     return f.select("match_id", F.col("home_season_point").alias("hpoint"), F.col("away_season_point").alias("apoint"))
 
 
-def venue_lags(spark: SparkSession, base: str) -> DataFrame:
-    f = history_form(spark, base)
+def venue_lags(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    f = history_form(spark, base, ingested)
     cols = []
     for s in LAGS:
         cols += [
@@ -117,34 +119,34 @@ def venue_lags(spark: SparkSession, base: str) -> DataFrame:
     return f.select("match_id", *cols)
 
 
-def season_venue_points(spark: SparkSession, base: str) -> DataFrame:
-    f = history_form(spark, base)
+def season_venue_points(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    f = history_form(spark, base, ingested)
     return f.select("match_id", F.col("home_season_cum").alias("hcum"), F.col("away_season_cum").alias("acum"))
 
 
-def warmup_filter(spark: SparkSession, base: str) -> DataFrame:
+def warmup_filter(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
     """Played matches whose home side has five earlier home games and away side five earlier away games."""
-    return history_form(spark, base).where(form.qualifies()).select("match_id")
+    return history_form(spark, base, ingested).where(form.qualifies()).select("match_id")
 
 
-def _rolled(spark: SparkSession, base: str) -> DataFrame:
-    return form.rolling_means(history_form(spark, base).where(form.qualifies()))
+def _rolled(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return form.rolling_means(history_form(spark, base, ingested).where(form.qualifies()))
 
 
-def rolling_goals(spark: SparkSession, base: str) -> DataFrame:
-    return _rolled(spark, base).select("match_id", "hag", "aag")
+def rolling_goals(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return _rolled(spark, base, ingested).select("match_id", "hag", "aag")
 
 
-def rolling_opponent_goals(spark: SparkSession, base: str) -> DataFrame:
-    return _rolled(spark, base).select("match_id", "hagc", "aagc")
+def rolling_opponent_goals(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return _rolled(spark, base, ingested).select("match_id", "hagc", "aagc")
 
 
 def extended_form(spark: SparkSession, base: str) -> DataFrame:
     return form.extended_form(history.history_with_stats(t.match_history(spark, base)))
 
 
-def form_code(spark: SparkSession, base: str) -> DataFrame:
-    return form.form_codes(history_form(spark, base))
+def form_code(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    return form.form_codes(history_form(spark, base, ingested))
 
 
 # ----- fixtures ---------------------------------------------------------------------------------------------
@@ -162,19 +164,23 @@ def active_leagues(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days:
     return fx.active_leagues(t.leagues(spark, base), upcoming(spark, base, as_of, days))
 
 
-def match_timeline(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
-    return fx.match_timeline(clean_history(spark, base), upcoming(spark, base, as_of, days))
+def match_timeline(
+    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS, ingested: str | None = None
+) -> DataFrame:
+    return fx.match_timeline(clean_history(spark, base, ingested), upcoming(spark, base, as_of, days))
 
 
-def timeline_form(spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS) -> DataFrame:
+def timeline_form(
+    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS, ingested: str | None = None
+) -> DataFrame:
     """Window values for history and fixtures together; earlier fixtures count as 0-0 draws."""
-    return form.match_form(match_timeline(spark, base, as_of, days))
+    return form.match_form(match_timeline(spark, base, as_of, days, ingested))
 
 
 def upcoming_fixture_form(
-    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS
+    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS, ingested: str | None = None
 ) -> DataFrame:
-    f = timeline_form(spark, base, as_of, days).where(F.col("played") == 0)
+    f = timeline_form(spark, base, as_of, days, ingested).where(F.col("played") == 0)
     return f.select(
         *fx.FIXTURE_KEY,
         "home_form",

@@ -9,16 +9,20 @@ from __future__ import annotations
 
 import functools
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchside.operators import features as ft
 from pitchside.operators import fixtures as fx
 from pitchside.operators import history, teams
 from pitchside.operators import models as md
-from pitchside.plans.results import complete_history, results_ingest
+from pitchside.operators.results import INGEST_SCHEMA
+from pitchside.plans.results import appended_history, complete_history, played_matches, results_ingest
 from pitchside.session import run_folder
+from pitchside.sources import store as st
 from pitchside.sources import tables as t
 
 TRAIN_SEASONS = ("1415", "1516", "1617", "1718", "1819")
@@ -62,25 +66,26 @@ def features_of_tables(
 
 
 def features_frame(
-    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS, team_ids: DataFrame | None = None
+    spark: SparkSession, base: str, as_of=fx.DEFAULT_AS_OF, days: int = fx.DEFAULT_DAYS, team_ids: DataFrame | None = None,
+    ingested: str | None = None,
 ) -> DataFrame:
     return features_of_tables(
-        t.match_history(spark, base), t.fixture_lists(spark, base), t.team_aliases(spark, base), as_of, days, team_ids
+        played_matches(spark, base, ingested), t.fixture_lists(spark, base), t.team_aliases(spark, base), as_of, days, team_ids
     )
 
 
-def stored_features(spark: SparkSession, base: str, out: str) -> DataFrame:
+def stored_features(spark: SparkSession, base: str, out: str, ingested: str | None = None) -> DataFrame:
     """Write the feature table partitioned by league under ``out`` and return it read back."""
-    return store_features(spark, features_frame(spark, base), out)
+    return store_features(spark, features_frame(spark, base, ingested=ingested), out)
 
 
 def store_features(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     return replace_leagues(spread_by_league(features, "match_date"), f"{out}/features")
 
 
-def feature_build(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def feature_build(spark: SparkSession, base: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """The league feature table: warm-up-qualified matches and fixtures with the 51 candidates and targets."""
-    return stored_features(spark, base, out or run_folder(spark, "feature_build"))
+    return stored_features(spark, base, out or run_folder(spark, "feature_build"), ingested)
 
 
 def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
@@ -157,11 +162,13 @@ def log_odds(share: float) -> float:
     return math.log(p / (1 - p))
 
 
-def train_models(spark: SparkSession, base: str, out: str | None = None, markets=ft.MARKETS) -> DataFrame:
+def train_models(
+    spark: SparkSession, base: str, out: str | None = None, markets=ft.MARKETS, ingested: str | None = None
+) -> DataFrame:
     """Fit and store every league's models; returns (league, market, model, feature, coefficient,
     converged)."""
     out = out or run_folder(spark, "models")
-    return train_on(spark, stored_features(spark, base, out), out, markets=markets)
+    return train_on(spark, stored_features(spark, base, out, ingested), out, markets=markets)
 
 
 def train_on(
@@ -252,11 +259,11 @@ def accuracy(scores: DataFrame) -> DataFrame:
     )
 
 
-def fixture_predictions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def fixture_predictions(spark: SparkSession, base: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
     """Labels and probabilities of every warm-up-qualified fixture in a league with fitted models, written as
     the wide predictions table under ``out``."""
     out = out or run_folder(spark, "fixture_predictions")
-    stored = predict_on(spark, stored_features(spark, base, out), out)
+    stored = predict_on(spark, stored_features(spark, base, out, ingested), out)
     return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 
@@ -269,7 +276,9 @@ def predict_on(spark: SparkSession, features: DataFrame, out: str) -> DataFrame:
     return replace_leagues(spread_by_league(wide, "match_date"), f"{out}/predictions").join(leagues, "league", "left_semi")
 
 
-def score_fixtures(spark: SparkSession, base: str, models: str | None = None) -> DataFrame:
+def score_fixtures(
+    spark: SparkSession, base: str, models: str | None = None, ingested: str | None = None
+) -> DataFrame:
     """Per fixture and market the predicted class and its probability (long form): for wdw the normalised
     probability of the chosen outcome, for dc the probability of an away win, for ou25 of over 2.5 goals.
 
@@ -278,8 +287,8 @@ def score_fixtures(spark: SparkSession, base: str, models: str | None = None) ->
     """
     if models is None:
         models = run_folder(spark, "score_fixtures")
-        train_models(spark, base, models)
-    features = features_frame(spark, base, team_ids=spark.read.parquet(f"{models}/team_numbers"))
+        train_models(spark, base, models, ingested=ingested)
+    features = features_frame(spark, base, team_ids=spark.read.parquet(f"{models}/team_numbers"), ingested=ingested)
     rows = F.inline(F.array(
         F.struct(F.lit("wdw").alias("market"), F.col("wdw").alias("label"),
                  F.greatest("h_prob", "d_prob", "a_prob").alias("probability")),
@@ -321,21 +330,38 @@ def model_backtest(spark: SparkSession, base: str, out: str | None = None) -> Da
     )
 
 
+def unfinished_batches(spark: SparkSession, store: str) -> DataFrame:
+    """``ingest_batch, league`` of every match batch whose leagues' predictions are not stored yet."""
+    ingested = appended_history(spark, f"{store}/ingest", StructType.fromDDL(INGEST_SCHEMA))
+    finished = st.read_or_empty(spark, f"{store}/finished", StructType.fromDDL("ingest_batch string, league string"))
+    return ingested.select(F.col("batch").alias("ingest_batch"), "league").distinct().join(
+        finished, ["ingest_batch", "league"], "left_anti"
+    )
+
+
 def refresh_incremental(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Ingest newly landed result files, then rebuild features, models and predictions only for the leagues
     the new matches touch, from all their matches, earlier ingests included. Other leagues keep what is stored.
 
-    Returns the refreshed leagues' predictions: no rows when nothing new has landed.
+    A league is finished once its predictions are stored, and only then noted under ``<store>/finished``. A run that was
+    killed at any step before that is therefore made up for by the next one, whether or not new files have landed; every
+    step replaces what the killed run may have left of it.
+
+    Returns the refreshed leagues' predictions: no rows when nothing is left to do.
     """
     store = store or run_folder(spark, "refresh")
-    appended = results_ingest(spark, base, store=f"{store}/ingest")
-    touched = appended.select("league").distinct()
+    results_ingest(spark, base, store=f"{store}/ingest")
+    # Written first: files that another run ingests meanwhile stay for the next run.
+    run = uuid.uuid4().hex[:12]
+    batches = spark.read.parquet(st.write_batch(unfinished_batches(spark, store).coalesce(1), f"{store}/started", run))
+    touched = batches.select("league").distinct()
     if touched.isEmpty():
         return spark.createDataFrame([], PREDICTION_COLUMNS)
     matches = complete_history(spark, base, f"{store}/ingest").join(touched, "league", "left_semi")
     fixtures = t.fixture_lists(spark, base).join(touched, "league", "left_semi")
     features = store_features(spark, features_of_tables(matches, fixtures, t.team_aliases(spark, base)), store)
     stored = predict_on(spark, features.join(touched, "league", "left_semi"), store)
+    st.write_batch(batches, f"{store}/finished", run)
     return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 

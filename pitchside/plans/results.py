@@ -48,6 +48,11 @@ def complete_history(spark: SparkSession, base: str, store: str) -> DataFrame:
     return t.match_history(spark, base).select(*ingested.columns).unionByName(ingested)
 
 
+def played_matches(spark: SparkSession, base: str, ingested: str | None = None) -> DataFrame:
+    """The stored history; with ``ingested``, the folder of a result ingest, also every match appended there."""
+    return t.match_history(spark, base) if ingested is None else complete_history(spark, base, ingested)
+
+
 def ingest_lines(
     spark: SparkSession, lines: DataFrame, leagues: DataFrame, aliases: DataFrame, stored_history: DataFrame,
     store: str, batch: str,
