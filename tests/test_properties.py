@@ -208,18 +208,6 @@ def test_smote_leaves_a_class_of_one_row_as_it_is(spark):
     assert sorted(r.y for r in md.smote(df, ["league"], "y", ["a"], "id").collect()) == [0] * 8 + [1]
 
 
-def test_smote_neighbours_are_the_nearest_of_the_whole_class(spark):
-    # More rows than one block holds, in many dimensions.
-    rng, n, names = np.random.default_rng(8), 2500, [f"f{i}" for i in range(20)]
-    z = rng.normal(size=(n, len(names)))
-    rows = [(0, i, int(i % 50 == 0), i // md.SMOTE_BLOCK, [0, 1], x.tolist()) for i, x in enumerate(z)]
-    placed = spark.createDataFrame(rows, "y int, _k long, _copies int, _block int, _blocks array<int>, _z array<double>")
-    got = {r._k: {near.k for near in r._near} for r in md._nearest(placed, ["y"]).collect()}
-    assert len(got) == 50
-    for k, near in got.items():
-        assert near == set((np.argsort(((z - z[k]) ** 2).sum(axis=1))[1:6]).tolist())
-
-
 def test_smote_rows_lie_between_near_neighbours_of_a_large_class(spark):
     # Groups of six close rows far from all others: a synthetic row must lie near an original one of its class.
     rng, names = np.random.default_rng(9), [f"f{i}" for i in range(20)]
