@@ -1,14 +1,13 @@
-"""Result files ingested as a stream of landed files.
+"""Result files ingested as a stream of landed files, in two steps that each read only what is new.
 
-Each micro-batch holds whole files (a file's header travels with its lines). The batch's rejected lines go to
-the quarantine and its accepted, translated lines to an append-only log, each as the folder of its batch id,
-so a replayed batch rewrites its own folders and never duplicates.
+The first stream takes whole files (a file's header travels with its lines): rejected lines go to the quarantine, accepted and
+translated ones to a log, each as the folder of its batch id, so a replayed batch rewrites its own folders.
 
-A later batch can hold an earlier line of a match already appended, so a match's row can change. Each batch
-therefore writes a delta with the current winner (smallest line id in the whole log) of every match key it
-touches, minus matches already stored, and readers take per match the row of the newest delta that touched it
-(merge on read). A batch costs work in proportion to the keys it touches; the final view equals a one-shot
-ingest over all lines whatever the batching.
+The second stream follows that log and keeps, in Spark's state store, the smallest line id of every match. A match that the
+history already holds is in the log from the start, with a line id below all others. Each batch writes the matches
+it touches; readers take per match the row with the smallest line id. Reading a line twice changes nothing, and
+the view equals a one-shot ingest over all lines whatever the batching. For more matches than fit in the executors' memory,
+set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
 """
 
 from __future__ import annotations
@@ -19,28 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchside.operators import results as rs
+from pitchside.operators.history import earliest_per_key
 from pitchside.sources import store as st
 
-DELTAS = "appended_deltas"
+ACCEPTED, DELTAS = "accepted", "appended_deltas"
+HISTORY_BATCH, HISTORY_LINE = "-1", -1
 
 
-def apply_results_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, leagues: DataFrame, aliases: DataFrame,
-    stored_keys: DataFrame,
+def log_result_lines(
+    spark: SparkSession, batch: DataFrame, batch_id: int, root: str, leagues: DataFrame, aliases: DataFrame
 ) -> None:
+    """Check one micro-batch of whole files: rejected lines to the quarantine, accepted ones to the log."""
     checked = rs.check_lines(batch, leagues).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         st.write_batch(rs.quarantine(checked), f"{root}/quarantine", str(batch_id))
-        accepted = rs.accepted_lines(checked, aliases)
-        st.write_batch(accepted, f"{root}/accepted", str(batch_id))
+        st.write_batch(rs.accepted_lines(checked, aliases), f"{root}/{ACCEPTED}", str(batch_id))
     finally:
         checked.unpersist()
-    touched = spark.read.schema(accepted.schema).parquet(f"{root}/accepted/batch={batch_id}").select(
-        *rs.MATCH_KEY
-    ).distinct()
-    log = spark.read.schema(accepted.schema).parquet(f"{root}/accepted")
-    winners = rs.first_per_match(log.join(touched, rs.MATCH_KEY, "left_semi"))
-    st.write_batch(rs.new_matches(winners, stored_keys), f"{root}/{DELTAS}", str(batch_id))
+
+
+def log_stored_matches(spark: SparkSession, root: str, schema: StructType, history: DataFrame, aliases: DataFrame) -> None:
+    """Put the stored history's matches into the log, once."""
+    if not st.path_exists(spark, f"{root}/{ACCEPTED}/batch={HISTORY_BATCH}/_SUCCESS"):
+        stored = rs.stored_match_keys(history, aliases).distinct().withColumn("line_id", F.lit(HISTORY_LINE))
+        columns = [F.col(f.name) if f.name in stored.columns else F.lit(None).alias(f.name) for f in schema]
+        typed = stored.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, schema)])
+        st.write_batch(typed, f"{root}/{ACCEPTED}", HISTORY_BATCH)
+
+
+def first_lines(log: DataFrame) -> DataFrame:
+    """The first accepted line of each match of a streamed log; in update mode, only of matches that a batch touches."""
+    rest = [c for c in log.columns if c not in rs.MATCH_KEY and c not in ("line_id", "batch")]
+    first = log.groupBy(*rs.MATCH_KEY).agg(F.min(F.struct("line_id", *rest)).alias("_first"))
+    return first.select(*rs.MATCH_KEY, "_first.*").where(F.col("line_id") > HISTORY_LINE)
 
 
 def run_results_stream(
@@ -55,26 +65,22 @@ def run_results_stream(
     files_per_trigger: int = 1,
 ) -> None:
     """Ingest every result file landed in ``source`` and stop; rerunning with the same ``checkpoint``
-    resumes after the last committed batch."""
+    resumes after the last committed batch. ``history`` is read by the first run only."""
     small_leagues, small_aliases = leagues.cache(), aliases.cache()
-    stored_keys = rs.stored_match_keys(history, small_aliases)
+    accepted = rs.accepted_lines(rs.check_lines(spark.createDataFrame([], schema), small_leagues), small_aliases).schema
+    log_stored_matches(spark, root, accepted, history, small_aliases)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    query = (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: apply_results_batch(spark, df, bid, root, small_leagues, small_aliases, stored_keys)
-        )
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    lines = stream.writeStream.foreachBatch(
+        lambda df, batch_id: log_result_lines(spark, df, batch_id, root, small_leagues, small_aliases)
+    )
+    changes = first_lines(spark.readStream.schema(accepted).parquet(f"{root}/{ACCEPTED}")).writeStream.outputMode("update").foreachBatch(
+        lambda df, batch_id: st.write_batch(df, f"{root}/{DELTAS}", str(batch_id)) and None
     )
-    query.awaitTermination()
+    for name, writer in (("lines", lines), ("matches", changes)):
+        writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start().awaitTermination()
 
 
 def appended_matches(spark: SparkSession, root: str) -> DataFrame:
-    """The matches appended so far: per match the row of the newest delta that touched it."""
-    deltas = spark.read.parquet(f"{root}/{DELTAS}")
-    rest = [c for c in rs.INGEST_COLUMNS if c not in rs.MATCH_KEY]
-    newest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in rest])).alias("_n")
-    return deltas.groupBy(*rs.MATCH_KEY).agg(newest).select(
-        *rs.MATCH_KEY, *[F.col(f"_n.{c}").alias(c) for c in rest]
-    ).select(*rs.INGEST_COLUMNS)
+    """The matches appended so far: per match the row of its smallest line id."""
+    found = earliest_per_key(spark.read.parquet(f"{root}/{DELTAS}").drop("batch"), rs.MATCH_KEY, ["line_id"])
+    return found.withColumn("result", rs.result_from_goals("home_goals", "away_goals")).select(*rs.INGEST_COLUMNS)

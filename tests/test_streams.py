@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pitchside.operators import quotes as qt
+from pitchside.operators import results as rs
 from pitchside.plans import results
 from pitchside.sources import tables as t
 from pitchside.streaming import quotes as sq
@@ -64,6 +65,30 @@ def test_results_stream_equals_batch_ingest(spark, sf_small, tmp_path):
     for wave in (files[half:], files[:half]):
         lines.where(F.col("file_path").isin(wave)).repartition(2, "file_path").write.mode("append").parquet(source)
         sr.run_results_stream(spark, source, lines.schema, root, checkpoint, leagues, aliases, history)
+    # The log holds the history's matches once, whatever the number of runs.
+    assert spark.read.parquet(f"{root}/accepted").where("batch = -1").count() == rs.stored_match_keys(history, aliases).distinct().count()
     streamed = sorted(map(tuple, sr.appended_matches(spark, root).collect()), key=str)
     batch = sorted(map(tuple, results.results_ingest(spark, sf_small, store=str(tmp_path / "batch2")).collect()), key=str)
     assert streamed == batch
+
+
+def test_a_match_seen_again_keeps_its_first_line(spark, tmp_path):
+    root = str(tmp_path)
+    schema = "line_id long, league string, season string, match_date date, home_team string, away_team string, home_goals int, away_goals int"
+    day = dt.date(2019, 5, 4)
+    line = lambda i, home, goals: (i, "L", "1819", day, home, "B", goals, 0)
+    # Made-up lines; the history holds D against B.
+    history = spark.createDataFrame([("L", day, " D", "B")], "league string, match_date date, home_team string, away_team string")
+    aliases = spark.createDataFrame([], "league string, alias string, team string")
+    sr.log_stored_matches(spark, root, spark.createDataFrame([], schema).schema, history, aliases)
+    written = []
+    for batch, lines in enumerate(([line(7, "A", 1), line(8, "D", 2)], [line(9, "A", 3), line(5, "C", 1)], [line(2, "A", 4)])):
+        sr.st.write_batch(spark.createDataFrame(lines, schema), f"{root}/accepted", str(batch))
+        log = spark.readStream.schema(schema).parquet(f"{root}/accepted")
+        sr.first_lines(log).writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).foreachBatch(
+            lambda df, i: written.append(sr.st.write_batch(df, f"{root}/appended_deltas", str(i)))
+        ).start().awaitTermination()
+    found = {r.home_team: r.home_goals for r in sr.appended_matches(spark, root).collect()}
+    assert found == {"A": 4, "C": 1}
+    # A batch writes the matches that it touches, and no others.
+    assert [spark.read.parquet(p).count() for p in written] == [1, 2, 1]
