@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchside.operators import betting
 from pitchside.operators import features as ft
 from pitchside.operators import fixtures as fx
 from pitchside.operators import history, teams
 from pitchside.operators import models as md
+from pitchside.operators import networks as nets
 from pitchside.operators.results import INGEST_SCHEMA
 from pitchside.plans.results import appended_history, complete_history, played_matches, results_ingest
 from pitchside.session import run_folder
@@ -171,6 +173,12 @@ def train_models(
     return train_on(spark, stored_features(spark, base, out, ingested), out, markets=markets)
 
 
+def store_team_numbers(features: DataFrame, out: str) -> None:
+    """Store the team numbers that a feature table uses: it holds each team's number beside its name."""
+    sides = [F.struct(F.col(f"{x}_team").alias("team"), F.col(f"{x}_id").cast("int").alias("team_id")) for x in ("home", "away")]
+    replace_leagues(features.select("league", F.inline(F.array(*sides))).distinct(), f"{out}/team_numbers")
+
+
 def train_on(
     spark: SparkSession, features: DataFrame, out: str, seasons=TRAIN_SEASONS, markets=ft.MARKETS
 ) -> DataFrame:
@@ -181,9 +189,7 @@ def train_on(
     between the plain and the balanced rows, which puts the class shares back into the probabilities.
     """
     train = split_rows(features, seasons).where(F.col("split") == "train")
-    # The feature table holds each team's number beside its name.
-    sides = [F.struct(F.col(f"{x}_team").alias("team"), F.col(f"{x}_id").cast("int").alias("team_id")) for x in ("home", "away")]
-    replace_leagues(features.select("league", F.inline(F.array(*sides))).distinct(), f"{out}/team_numbers")
+    store_team_numbers(features, out)
     selected = replace_leagues(
         ft.feature_selection(ft.feature_correlation(train)).select("league", "market", "ordinal", "feature"),
         f"{out}/selected_features",
@@ -365,59 +371,65 @@ def refresh_incremental(spark: SparkSession, base: str, store: str | None = None
     return stored.select(*PREDICTION_KEY, "wdw", "dc", "ou25", "h_prob", "d_prob", "a_prob")
 
 
-BTTS_HIDDEN = (16, 8)
+def train_btts_on(spark: SparkSession, features: DataFrame, out: str, seasons=TRAIN_SEASONS) -> DataFrame:
+    """Fit every league's both-teams-to-score network on a stored feature table; store weights, input list and scaling."""
+    train = split_rows(features, seasons).where(F.col("split") == "train")
+    return replace_leagues(nets.fit_networks(train, ft.CANDIDATES, "btts").coalesce(1), f"{out}/networks")
 
 
-def train_btts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Per league a small feed-forward network (51 scaled inputs, two hidden layers, 2 outputs) predicting
-    whether both teams score, fitted on the training rows with Spark ML's multilayer perceptron.
+def btts_accuracy(scores: DataFrame) -> DataFrame:
+    """Per league the share of played rows whose probability is on the right side of one half."""
+    right = ((F.col("btts_prob") > 0.5).cast("int") == F.col("btts")).cast("double")
+    return scores.groupBy("league").agg(F.avg(right).alias("accuracy"), F.count(F.lit(1)).alias("rows"))
 
-    Each league's fit is a distributed job over that league's rows; the fits are submitted from a few
-    driver threads so leagues train side by side. Weights are stored per league under ``out/btts``.
-    Returns per league the layer sizes, the number of weights and the share of training rows classified
-    correctly.
-    """
-    from concurrent.futures import ThreadPoolExecutor
 
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+def train_btts(spark: SparkSession, base: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
+    """Per league a small network that predicts from the 51 candidates whether both teams score.
 
+    Returns its layers, number of weights and training rows, and two shares of matches it gets right: of the training
+    rows, and of the last season by a network that has seen only the seasons before it.
+    """
     out = out or run_folder(spark, "train_btts")
-    features = stored_features(spark, base, out)
-    train = split_rows(features).where(F.col("split") == "train").select(
-        "league", F.col("btts").cast("double").alias("label"), *ft.CANDIDATES
-    )
-    # Cached as read (not regrouped by league): each league's fit scans its rows across all partitions, so a
-    # league with a large share of the rows is still spread over many tasks.
-    train = train.cache()
-    # One row per league: bounded by the number of leagues.
-    leagues = sorted(r[0] for r in train.select("league").distinct().collect())
-    layers = [len(ft.CANDIDATES), *BTTS_HIDDEN, 2]
-
-    def fit(league: str):
-        rows = train.where(F.col("league") == league)
-        pipeline = Pipeline(stages=[
-            VectorAssembler(inputCols=ft.CANDIDATES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            MultilayerPerceptronClassifier(layers=layers, maxIter=40, seed=2, blockSize=128),
-        ])
-        model = pipeline.fit(rows)
-        scored = model.transform(rows)
-        accuracy = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        weights = model.stages[-1].weights.toArray().tolist()
-        return league, weights, accuracy
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        fitted = list(pool.map(fit, leagues))
-    train.unpersist()
-    layer_text = "-".join(str(n) for n in layers)
-    summary = spark.createDataFrame(
-        [(lg, layer_text, len(w), float(a) if a is not None else None) for lg, w, a in fitted],
-        "league string, layers string, weights int, train_accuracy double",
-    )
-    stored = spark.createDataFrame(
-        [(lg, i, float(v)) for lg, w, _ in fitted for i, v in enumerate(w)], "league string, idx int, weight double"
-    )
-    stored.write.mode("overwrite").parquet(f"{out}/btts")
+    features = stored_features(spark, base, out, ingested)
+    networks = train_btts_on(spark, features, out)
+    earlier = train_btts_on(spark, features, f"{out}/held_out", BACKTEST_SEASONS)
+    parts = {
+        "train": nets.score_networks(split_rows(features).where("split = 'train'"), networks, "btts_prob"),
+        "held_out": nets.score_networks(features.where((F.col("season") == BACKTEST_SEASON) & (F.col("played") == 1)), earlier, "btts_prob"),
+    }
+    summary = networks.select("league", F.array_join("layers", "-").alias("layers"), F.size("weights").alias("weights"), F.col("rows").alias("train_rows"))
+    for name, scores in parts.items():
+        summary = summary.join(btts_accuracy(scores).select("league", F.col("accuracy").alias(f"{name}_accuracy")), "league", "left")
     return summary
+
+
+def btts_fixtures(spark: SparkSession, base: str, out: str | None = None, ingested: str | None = None) -> DataFrame:
+    """For every upcoming fixture whether both teams will score, and with what probability, by stored networks.
+
+    A folder ``out`` that already holds networks is scored with as it is, with its team numbers; without one, they are fitted
+    first. The predictions are stored under ``<out>/btts_predictions``.
+    """
+    out = out or run_folder(spark, "btts_fixtures")
+    if not st.path_exists(spark, f"{out}/networks"):
+        features = stored_features(spark, base, out, ingested)
+        store_team_numbers(features, out)
+        train_btts_on(spark, features, out)
+    numbers = spark.read.parquet(f"{out}/team_numbers")
+    fixtures = features_frame(spark, base, team_ids=numbers, ingested=ingested).where(F.col("played") == 0)
+    scores = nets.score_networks(fixtures.select(*PREDICTION_KEY, *ft.CANDIDATES), spark.read.parquet(f"{out}/networks"), "btts_prob")
+    found = scores.select(*PREDICTION_KEY, (F.col("btts_prob") > 0.5).cast("int").alias("btts"), "btts_prob")
+    return replace_leagues(spread_by_league(found, "match_date"), f"{out}/btts_predictions").select(*found.columns)
+
+
+def betting_returns(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """What one unit on each backtested prediction would have brought at the stored odds, beside one on the favourite.
+
+    Matches without a full set of usable odds for a market are left out of it. Bets, wins and profit per league and market
+    are written to ``<out>/returns``.
+    """
+    out = out or run_folder(spark, "betting_returns")
+    bets = betting.settle(model_backtest(spark, base, out), t.match_history(spark, base))
+    bets.write.mode("overwrite").parquet(f"{out}/bets")
+    stored = spark.read.parquet(f"{out}/bets")
+    betting.returns(stored).coalesce(1).write.mode("overwrite").parquet(f"{out}/returns")
+    return stored
