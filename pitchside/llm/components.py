@@ -29,9 +29,9 @@ def components(space: Workspace, edges: DataFrame) -> DataFrame:
         pointers = space.saved(edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label")))
         while True:
             jumped = space.saved(_follow(pointers, "label", pointers))
-            moved = jumped.agg(F.sum("label")).first()[0] != pointers.agg(F.sum("label")).first()[0]
+            settled = jumped.join(pointers, ["node", "label"], "left_anti").isEmpty()
             pointers = jumped
-            if not moved:
+            if settled:
                 break
         if labels is None:
             labels = pointers

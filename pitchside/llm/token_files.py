@@ -9,6 +9,7 @@ from the end of the file and decompresses only the documents it wants. Any zstan
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import struct
 import zlib
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchside.llm.store import Workspace, create, open_file
+from pitchside.llm.words import slices
 
 SKIPPABLE, SEEK_TABLE, SEEK_FOOTER = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 CHECKSUMS = 0x80
@@ -30,6 +32,8 @@ ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 700_000
+WORDS_AT_ONCE = 4096
+SLICE_BYTES = 2 << 20
 FILE_BYTES = 256 << 20
 
 
@@ -104,26 +108,29 @@ class WordEncoder:
         self.older: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
         new = []
-        for word in words:
+        for word in words.difference(self.known):
             if word in self.older:
                 self.known[word] = self.older[word]
             else:
                 new.append(word)
-        encoded = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        self.known.update((x, struct.pack(f"<{len(e)}I", *e.ids)) for x, e in zip(new, encoded))
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        if b"<|" not in text:
-            text = text.lower()
-        words = text.split()
-        parts = list(map(self.known.get, words))
-        if None in parts:
-            self._learn({word for word, part in zip(words, parts) if part is None})
-            parts = [self.known[word] if part is None else part for word, part in zip(words, parts)]
-        return np.frombuffer(b"".join(parts), dtype="<u4")
+        # A word costs less as part of a long text. Its ids are those that begin before the next word does.
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            part = [x.decode() for x in new[i : i + WORDS_AT_ONCE]]
+            encoded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            starts = np.fromiter((first for first, _ in encoded.offsets), dtype=np.int64, count=len(encoded))
+            cuts = [0, *(4 * np.searchsorted(starts, np.cumsum([len(x) + 1 for x in part]))).tolist()]
+            ids = np.array(encoded.ids, dtype="<u4").tobytes()
+            self.known.update(zip(new[i : i + WORDS_AT_ONCE], map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
+
+    def __call__(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text; the new words of all texts are encoded together."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        words = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        self._learn(set(itertools.chain.from_iterable(words)))
+        for parts in words:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<u4")
 
 
 @functools.lru_cache(maxsize=1)
@@ -147,15 +154,15 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> D
         done = lambda: pa.RecordBatch.from_pylist(
             [{"part": part, "number": number, "path": path, "n_docs": len(writer.ids), "n_tokens": total}]
         )
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             encode = encode or word_encoder(tokenizer_file)
-            for part, doc_id, text in zip(*(batch.column(c) for c in ("part", "doc_id", "text"))):
-                part = part.as_py()
+            tokens = encode(text or b"" for text in batch.column("text").to_pylist())
+            for part, doc_id, encoded in zip(batch.column("part").to_pylist(), batch.column("doc_id").to_pylist(), tokens):
                 if writer is None:
                     stream, path = create(folder, ".tokens.zst")
                     writer, total = SeekableWriter(stream), 0
-                ids = np.append(encode(text.as_py() or b""), np.uint32(END_ID))
-                writer.add(doc_id.as_py(), ids)
+                ids = np.append(encoded, np.uint32(END_ID))
+                writer.add(doc_id, ids)
                 total += len(ids)
                 if writer.written >= FILE_BYTES:
                     writer.close()
@@ -167,8 +174,10 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> D
 
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-        .repartitionByRange(F.col("doc_id").asc_nulls_first())
-        .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "text")
+        # Rows without an id, or with the same one, are spread by their texts.
+        .withColumn("_spread", F.xxhash64("text"))
+        .repartitionByRange(F.col("doc_id").asc_nulls_first(), "_spread")
+        .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "_spread")
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
     )
     return space.saved(ordered.mapInArrow(run, "part long, number long, path string, n_docs long, n_tokens long"))

@@ -27,6 +27,7 @@ from pitchside.llm import (
     toxicity,
     url_rules,
 )
+from pitchside.llm.jobs import tokenizer_path
 from pitchside.llm.toxicity import id_remainder
 
 DOCS = "doc_id long, text string, source string, kept string"
@@ -86,6 +87,25 @@ def test_near_duplicate_groups_equal_all_pairs(spark, monkeypatch, block):
     assert got == link_groups(rows)
 
 
+def test_groups_of_documents_with_the_largest_and_smallest_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    ids = [sign * ((1 << 63) - 1 - i) for i in range(7) for sign in (1, -1)]
+    docs = spark.createDataFrame([(x, f"{text} end{i}") for i, x in enumerate(ids)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates.duplicate_groups(spark, docs).collect()} == {min(ids)}
+
+
+def test_texts_keep_their_token_ids_when_encoded_together(monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 20)
+    monkeypatch.setattr(token_files, "WORDS_AT_ONCE", 7)
+    encode = token_files.WordEncoder(tokenizer_path())
+    rng = random.Random(12)
+    pool = ["Straße", "don't", "e\u0301te\u0301", "a\u00a0b", "\u0301x", "<|endoftext|>", "x<|endoftext|>Y", "漢字", "12.5%", "\u200d", "Ünï", "I'LL", "🙂🙃"]
+    texts = ["  ".join(rng.choice([*pool, f"w{rng.randint(0, 60)}"]) for _ in range(rng.randint(0, 12))) for _ in range(200)]
+    for i in range(0, 200, 20):
+        plain = [encode.tokenizer.encode(t, add_special_tokens=False).ids for t in texts[i : i + 20]]
+        assert [x.tolist() for x in encode(t.encode() for t in texts[i : i + 20])] == plain
+
+
 def test_keep_distinct_leaves_one_document_of_each_group(spark, odd_docs):
     kept = near_duplicates.keep_distinct(spark, odd_docs)
     assert kept.columns == odd_docs.columns
