@@ -5,13 +5,17 @@ The feature table has one row per played match and upcoming fixture that passes
 of played rows, and the identity of the match. It is computed on the timeline of history and fixtures, so a
 fixture's features count earlier fixtures as 0-0 draws.
 
-Correlations are computed in long form: each row is unpivoted into one row per candidate, and one ``groupBy``
-of (league, candidate) computes population moments against all three targets. Partial aggregation makes that
-one pass whatever the league sizes; a constant column has zero variance and gets a NULL correlation.
+Correlations come from one pass over the matches: each task computes the co-moments of every candidate with all three targets
+as matrix products, one row of them per batch and league, and these are merged. A constant column has zero variance and gets a NULL
+correlation.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,22 +97,38 @@ def feature_table(timeline: DataFrame, team_ids: DataFrame) -> DataFrame:
 
 def feature_correlation(features: DataFrame) -> DataFrame:
     """Pearson r of every candidate with each market's target, per league, over played rows."""
-    played = features.where(F.col("played") == 1)
-    cells = F.inline(
-        F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(n).alias("feature"), F.col(n).alias("x"))
-                  for i, n in enumerate(CANDIDATES)])
-    )
-    long = played.select("league", *set(CORRELATION_TARGETS.values()), cells)
-    x = F.col("x")
-    aggs = []
-    for market, target in CORRELATION_TARGETS.items():
-        y = F.col(target).cast("double")
-        aggs.append(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias(market))
-    moments = long.groupBy("league", "ordinal", "feature").agg(*aggs)
-    return moments.select(
-        "league", "ordinal", "feature",
-        F.inline(F.array(*[F.struct(F.lit(m).alias("market"), F.col(m).alias("r")) for m in MARKETS])),
-    ).select("league", "market", "ordinal", "feature", "r")
+    targets = list(CORRELATION_TARGETS.values())
+    played = features.where(F.col("played") == 1).select("league", *CANDIDATES, *targets)
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for league, rows in pdf.groupby("league", sort=False):
+                x, y = rows[CANDIDATES].to_numpy(dtype=float), rows[targets].to_numpy(dtype=float)
+                mean_x, mean_y = x.mean(axis=0), y.mean(axis=0)
+                x, y = x - mean_x, y - mean_y
+                parts = (mean_x, mean_y, (x**2).sum(axis=0), (y**2).sum(axis=0), (x.T @ y).ravel())
+                yield pd.DataFrame({"league": [league], "n": [len(rows)], "moments": [np.concatenate(parts).tolist()]})
+
+    def merged(pdf: pd.DataFrame) -> pd.DataFrame:
+        n, nx, ny = pdf["n"].to_numpy(dtype=float)[:, None], len(CANDIDATES), len(targets)
+        mean_x, mean_y, sxx, syy, sxy = np.split(np.stack(pdf["moments"].to_numpy()), np.cumsum([nx, ny, nx, ny]), axis=1)
+        # What the batches' own means hide comes back through their distance from the common mean.
+        off_x, off_y = (m - (n * m).sum(axis=0) / n.sum() for m in (mean_x, mean_y))
+        sxx, syy = sxx.sum(axis=0) + (n * off_x**2).sum(axis=0), syy.sum(axis=0) + (n * off_y**2).sum(axis=0)
+        sxy = sxy.sum(axis=0).reshape(nx, ny) + (n * off_x).T @ off_y
+        # A constant column may differ from its mean by rounding.
+        sxx = np.where(sxx > 1e-24 * (n * mean_x**2).sum(axis=0), sxx, 0)
+        scale = np.sqrt(np.outer(sxx, syy))
+        r = np.where(scale > 0, sxy / np.where(scale > 0, scale, 1), np.nan)
+        return pd.DataFrame({
+            "league": pdf["league"].iloc[0], "market": np.tile(list(CORRELATION_TARGETS), nx), "ordinal": np.repeat(np.arange(nx), ny),
+            "feature": np.repeat(CANDIDATES, ny), "r": r.ravel(),
+        })
+
+    # One row per Arrow batch and league is left to merge.
+    partial = played.mapInPandas(sums, "league string, n long, moments array<double>")
+    found = partial.groupBy("league").applyInPandas(merged, "league string, market string, ordinal int, feature string, r double")
+    return found.withColumn("r", F.nanvl("r", F.lit(None).cast("double")))
 
 
 def feature_selection(correlations: DataFrame, threshold: float = SELECTION_THRESHOLD) -> DataFrame:

@@ -49,14 +49,11 @@ def prediction_pivot(writes: DataFrame) -> DataFrame:
     return stamped_wide(latest_per_market(writes)).select(*WIDE_COLUMNS)
 
 
-def merge_wide(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` stamped rows into ``stored`` ones: a new fixture is inserted, and for an existing
-    fixture each market keeps whichever of the stored and incoming values has the newer stamp. Merging the
-    same writes twice gives the same table."""
-    s = stored.select(*FIXTURE_KEY, *[_market_struct(m).alias(f"_s_{m}") for m in MARKETS])
-    n = incoming.select(*FIXTURE_KEY, *[_market_struct(m).alias(f"_n_{m}") for m in MARKETS])
-    joined = s.join(n, FIXTURE_KEY, "full_outer")
-    merged = joined.select(*FIXTURE_KEY, *[F.greatest(f"_s_{m}", f"_n_{m}").alias(f"_{m}") for m in MARKETS])
+def newest(stamped: DataFrame) -> DataFrame:
+    """One row per fixture of any number of stamped ones: each market keeps the value with the newest stamp. Adding the
+    same rows again changes nothing, whatever their order."""
+    best = [F.max(_market_struct(m)).alias(f"_{m}") for m in MARKETS]
+    merged = stamped.groupBy(*FIXTURE_KEY).agg(*best)
     cols = [*FIXTURE_KEY]
     for m in MARKETS:
         cols += [
@@ -69,7 +66,7 @@ def merge_wide(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _market_struct(m: str) -> F.Column:
-    """A market's value as a struct led by its stamp, so ``greatest`` picks the newer write; NULL when the
+    """A market's value as a struct led by its stamp, so ``max`` picks the newest write; NULL when the
     market was never written, so any write wins over it."""
     probs = [F.col(p) if m == "wdw" else F.lit(None).cast("double") for p in PROBS]
     value = F.struct(

@@ -194,6 +194,20 @@ def test_upsert_passes_over_an_interrupted_write(spark, sf_small, tmp_path):
     assert (root / "v000003" / "_SUCCESS").exists()
 
 
+def test_upserts_write_only_what_they_touch(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(predictions, "MOST_DELTAS", 2)
+    root, writes = str(tmp_path / "wide"), predictions.t.prediction_writes(spark, sf_small)
+    parts = [writes.where(F.col("write_id") % 4 == i) for i in (2, 0, 3, 1)]
+    sizes = []
+    for i, part in enumerate(parts, 1):
+        merged = predictions.upsert_writes(spark, part, root)
+        sizes.append(spark.read.parquet(f"{root}/v{i:06d}").count())
+    assert sizes == [p.select(*predictions.pr.FIXTURE_KEY).distinct().count() for p in parts]
+    assert predictions.versions(spark, root, "w") == {3: True}
+    plain = predictions.prediction_pivot(spark, sf_small)
+    assert sorted(map(str, merged.select(*plain.columns).collect())) == sorted(map(str, plain.collect()))
+
+
 @pytest.mark.parametrize("minority", [2, 256, 257, 300])
 def test_smote_reaches_the_largest_class(spark, minority):
     rng = np.random.default_rng(minority)
