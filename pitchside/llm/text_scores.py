@@ -1,47 +1,60 @@
 """How well a language model predicts each document, beside the score of plain word frequencies.
 
-Counts of byte sequences and words come from all training documents through one grouped sum. The context tree is then
-built in parts by the two nearest preceding bytes, and stored as files that scoring tasks read part by part, so its
-size is bounded neither by a broadcast nor by a task's memory. Common words are scored in place, all others by a join.
+The context tree is split into parts by the two nearest preceding bytes. Counts of byte sequences travel to their part as
+packed arrays, and so do the sequences to be scored, so no task ever needs the whole tree. The most frequent sequences
+and words are scored in place, which spares most of that traffic.
 """
 
 from __future__ import annotations
 
-import io
+import random
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.llm import context_tree as ct
 from pitchside.llm import words as w
-from pitchside.llm.store import Workspace, create, open_file
+from pitchside.llm.store import Workspace
 
-COUNTED_KEYS = 1_500_000
-PART_KEYS = 100_000
-CACHE_BYTES = 128 << 20
-# The most frequent words: a list of fixed length that every scoring task gets.
+# So many sequences or words are held by a task before it passes them on.
+HELD_KEYS = 1_500_000
+# The most frequent words and byte sequences: lists of fixed length that every scoring task gets.
 COMMON_WORDS = 50_000
+COMMON_SEQUENCES = 2_000_000
+# A task that adds up scores passes them on when it holds this many texts.
+HELD_TEXTS = 1_000_000
 # What is left of a sequence after this shift names its part of the tree.
-PART_SHIFT = 8 * (ct.DEPTH + 1 - ct.SPLIT)
-SEQUENCE, WORD, TEXT = 0, 1, 2
+PART_SHIFT = np.uint64(8 * (ct.DEPTH + 1 - ct.SPLIT))
+MAX_PARTS = 1 << 8 * ct.SPLIT
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def coded_bytes(words: w.Words) -> tuple[np.ndarray, np.ndarray]:
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte by byte: first the lowest byte of each, then the next. Sorted or small ones get short."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
+
+
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
+def coded_bytes(data: np.ndarray, text_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The byte sequences of all texts in a slice, each text followed by an end byte, and where each text begins."""
-    sizes = np.diff(words.text_start)
+    sizes = np.diff(text_start)
     texts = np.arange(len(sizes))
     gap = ct.DEPTH + 1
-    spaced = np.full(len(words.data) + gap * len(sizes), ct.END, dtype=np.uint8)
-    spaced[np.arange(len(words.data)) + np.repeat(gap * texts + ct.DEPTH, sizes)] = _LOWER[words.data]
+    spaced = np.full(len(data) + gap * len(sizes), ct.END, dtype=np.uint8)
+    spaced[np.arange(len(data)) + np.repeat(gap * texts + ct.DEPTH, sizes)] = _LOWER[data]
     coded = np.ones(len(spaced), dtype=bool)
     for i in range(ct.DEPTH):
-        coded[words.text_start[:-1] + gap * texts + i] = False
-    return ct.sequences(spaced)[coded[ct.DEPTH :]], words.text_start + np.arange(len(sizes) + 1)
+        coded[text_start[:-1] + gap * texts + i] = False
+    return ct.sequences(spaced)[coded[ct.DEPTH :]], text_start + np.arange(len(sizes) + 1)
 
 
 def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -56,142 +69,192 @@ def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of sequences, words and texts, added up over many slices before they are passed on."""
-    held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {SEQUENCE: [], WORD: []}
-    texts = 0
-
-    def rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        kinds = pa.array(np.full(len(keys), kind, dtype=np.int32))
-        return pa.RecordBatch.from_arrays([kinds, pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
-
-    for batch in w.slices(batches, "text"):
-        words = w.split(batch.column("text"), lower=True)
-        texts += batch.num_rows
-        for kind, keys in ((SEQUENCE, coded_bytes(words)[0]), (WORD, words.hash)):
-            held[kind].append(_tally(keys))
-            if sum(len(k) for k, _ in held[kind]) > COUNTED_KEYS:
-                merged = _tally(*(np.concatenate(x) for x in zip(*held[kind])))
-                if 2 * len(merged[0]) > COUNTED_KEYS:
-                    yield rows(kind, *merged)
-                    merged = None
-                held[kind] = [merged] if merged else []
-    for kind, parts in held.items():
-        if parts:
-            yield rows(kind, *_tally(*(np.concatenate(x) for x in zip(*parts))))
-    yield rows(TEXT, np.zeros(1, dtype=np.uint64), np.array([texts]))
-
-
-def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted sequences and counts in pieces of at least ``PART_KEYS`` that never cut through a part of the tree."""
-    shift = np.uint64(PART_SHIFT)
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        keys = np.concatenate([keys, np.asarray(batch.column("key")).view(np.uint64)])
-        counts = np.concatenate([counts, np.asarray(batch.column("n"))])
-        if len(keys) >= PART_KEYS:
-            cut = int(np.searchsorted(keys >> shift, keys[-1] >> shift))
-            if cut:
-                yield keys[:cut], counts[:cut]
-                keys, counts = keys[cut:], counts[cut:]
-    if len(keys):
-        yield keys, counts
+def _tallies(slices: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys and their counts, added up over many slices before they are passed on."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for keys in slices:
+        held.append(_tally(keys))
+        if sum(len(k) for k, _ in held) > HELD_KEYS:
+            held = [_tally(*(np.concatenate(x) for x in zip(*held)))]
+            if 2 * len(held[0][0]) > HELD_KEYS:
+                yield held.pop()
+    if held:
+        yield _tally(*(np.concatenate(x) for x in zip(*held)))
+
+
+def _by_part(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+    """Cut sorted sequences and their values where a new part of the tree begins: the parts, and both packed."""
+    parts = keys >> PART_SHIFT
+    cuts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])) if len(keys) else np.zeros(0, dtype=int)
+    ends = [*cuts[1:], len(keys)]
+    packed = [[pack(x[a:b]) for a, b in zip(cuts, ends)] for x in (keys, values)]
+    return parts[cuts].astype(np.int32), *packed
+
+
+def _sequence_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = (coded_bytes(*w.joined_bytes(b.column("text")))[0] for b in w.slices(batches, "text"))
+    for keys, counts in _tallies(texts):
+        parts, *packed = _by_part(keys, counts)
+        columns = [pa.array(parts), *(pa.array(p, pa.binary()) for p in packed)]
+        yield pa.RecordBatch.from_arrays(columns, ["part", "keys", "n"])
+
+
+def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, counts in _tallies(w.split(b.column("text"), lower=True).hash for b in w.slices(batches, "text")):
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+
 
+def _levels(keys: np.ndarray, counts: np.ndarray) -> list[ct.Level]:
+    """One part of the tree, from contexts of ``SPLIT`` bytes to the longest."""
+    return ct.levels_between(ct.Level(*ct.decisions(keys, counts)), ct.DEPTH, ct.SPLIT)
 
-def _tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for keys, counts in _whole_parts(batches):
-        top = ct.levels_between(ct.Level(*ct.decisions(keys, counts)), ct.DEPTH, ct.SPLIT)[0]
-        columns = [top.keys.view(np.int64), top.zeros, top.ones, top.weighted]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "zeros", "ones", "weighted"])
+
+def _merged_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part from rows in order of parts: all its sequences, and its shortest contexts' nodes."""
+    names = ["part", "keys", "n", "nodes", "zeros", "ones", "weighted"]
+    part, held = None, []
+
+    def row() -> pa.RecordBatch:
+        keys, counts = _tally(*(np.concatenate(x) for x in zip(*held)))
+        top = _levels(keys, counts)[0]
+        packed = [pack(x) for x in (keys, counts, top.keys, top.zeros, top.ones, top.weighted)]
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *(pa.array([p], pa.binary()) for p in packed)], names)
+
+    for batch in batches:
+        for own, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("part", "keys", "n"))):
+            if own != part:
+                if held:
+                    yield row()
+                part, held = own, []
+            held.append((unpack(keys, np.uint64), unpack(counts)))
+            if sum(len(k) for k, _ in held[1:]) > max(HELD_KEYS, len(held[0][0])):
+                held = [_tally(*(np.concatenate(x) for x in zip(*held)))]
+    if held:
+        yield row()
 
 
 class Tree:
-    """The stored context tree. Short contexts are held here; longer ones lie in files by ranges of parts."""
-
-    def __init__(self, short: list[tuple[np.ndarray, np.ndarray]], files: list[tuple[int, int, str]]):
-        self.short, self.files = short, files
-        self.cache: dict[str, dict[str, np.ndarray]] = {}
-        self.cached = 0
-
-    def _load(self, path: str) -> dict[str, np.ndarray]:
-        if path in self.cache:
-            return self.cache[path]
-        with open_file(path) as file, np.load(io.BytesIO(file.read())) as stored:
-            arrays = {name: stored[name] for name in stored.files}
-        size = sum(a.nbytes for a in arrays.values())
-        if self.cached + size <= CACHE_BYTES:
-            self.cache[path] = arrays
-            self.cached += size
-        return arrays
-
-    def code_lengths(self, packed: np.ndarray) -> np.ndarray:
-        """Natural log probabilities of sorted sequences, one file of the tree at a time."""
-        out = np.zeros(len(packed))
-        # Sequences between two files have a context that training never met.
-        empty = [(np.zeros(0, np.uint64), np.zeros(0, np.float32))] * (ct.DEPTH + 1 - ct.SPLIT)
-        done = 0
-        parts = packed >> np.uint64(PART_SHIFT)
-        for low, high, path in [*self.files, (1 << 8 * ct.SPLIT, 1 << 8 * ct.SPLIT, "")]:
-            first, last = np.searchsorted(parts, np.array([low, high], dtype=np.uint64))
-            if first > done:
-                out[done:first] = ct.code_lengths(packed[done:first], self.short + empty)
-            if last > first:
-                stored, own = self._load(path), packed[first:last]
-                # Most sequences occurred in training, and their sums are stored.
-                at = np.minimum(np.searchsorted(stored["seen"], own), len(stored["seen"]) - 1)
-                values = stored["logs"][at].astype(np.float64)
-                new = stored["seen"][at] != own
-                tables = [(stored[f"keys{d}"], stored[f"ones{d}"]) for d in range(ct.SPLIT, ct.DEPTH + 1)]
-                values[new] = ct.code_lengths(own[new], self.short + tables)
-                out[first:last] = values
-            done = last
-        return out
-
-
-def build_tree(space: Workspace, counts: DataFrame) -> Tree:
-    """Build the tree from ``key, n`` and store its parts. The driver sees contexts of up to ``SPLIT`` bytes only."""
-    # Keys use all 64 bits, so Spark sees some as negative; within a part all have one sign and keep their order.
-    part = F.shiftrightunsigned("key", PART_SHIFT)
-    parts = space.saved(counts.select("key", "n").repartitionByRange(part).sortWithinPartitions(part, "key"))
-    # Files keep their order and rows, but a task may get several, so parts are dealt again in both passes.
-    dealt = lambda: parts.repartitionByRange(part).sortWithinPartitions(part, "key")
-    tops = dealt().mapInArrow(_tops, "node long, zeros long, ones long, weighted double").toPandas().sort_values("node")
-    level = ct.Level(tops["node"].to_numpy().view(np.uint64), tops["zeros"].to_numpy(), tops["ones"].to_numpy())
-    # Their own part of the tree has already weighted these nodes.
-    level.weighted = tops["weighted"].to_numpy()
-    levels = ct.levels_between(level, ct.SPLIT, 0)
-    short, known, left = ct.predictions(levels[:-1], np.zeros(len(levels[0].keys)), np.ones(len(levels[0].keys)))
-    at = np.searchsorted(levels[-2].keys, ct.parent(level.keys))
-    known, left, top_keys = known[at], left[at], level.keys
-    folder = f"{space.folder}/tree"
-
-    def store(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _whole_parts(batches):
-            own = ct.levels_between(ct.Level(*ct.decisions(keys, n)), ct.DEPTH, ct.SPLIT)
-            at = np.searchsorted(top_keys, own[0].keys)
-            tables = ct.predictions(own, known[at], left[at])[0]
-            arrays = {"seen": keys, "logs": ct.code_lengths(keys, short + tables).astype(np.float32)}
-            for depth, (nodes, ones) in enumerate(tables, ct.SPLIT):
-                arrays |= {f"keys{depth}": nodes, f"ones{depth}": ones}
-            content = io.BytesIO()
-            np.savez(content, **arrays)
-            out, path = create(folder, ".npz")
-            with out:
-                out.write(content.getbuffer())
-            low, high = int(keys[0]) >> PART_SHIFT, (int(keys[-1]) >> PART_SHIFT) + 1
-            yield pa.RecordBatch.from_arrays([pa.array([low]), pa.array([high]), pa.array([path])], ["low", "high", "path"])
-
-    files = space.saved(dealt().mapInArrow(store, "low long, high long, path string"))
-    return Tree(short, sorted((r.low, r.high, r.path) for r in files.collect()))
+    """The context tree: its parts as a table, and what they share (contexts of up to ``SPLIT`` bytes) in memory."""
+
+    def __init__(self, parts: DataFrame):
+        self.parts = parts.select("part", "keys", "n")
+        rows = sorted(parts.select("part", "nodes", "zeros", "ones", "weighted").collect())
+        columns = [[unpack(r[i], kind) for r in rows] for i, kind in enumerate((np.uint64, np.int64, np.int64, np.float64), 1)]
+        keys, zeros, ones, weighted = (np.concatenate(c) if c else np.zeros(0, np.uint64) for c in columns)
+        level = ct.Level(keys, zeros, ones)
+        # Their own part of the tree has already weighted these nodes.
+        level.weighted = weighted
+        levels = ct.levels_between(level, ct.SPLIT, 0)
+        root = np.ones(len(levels[0].keys))
+        self.short, known, left = ct.predictions(levels[:-1], 0 * root, root)
+        at = np.searchsorted(levels[-2].keys, ct.parent(keys))
+        self.keys, self.known, self.left = keys, known[at], left[at]
+        # Every sequence takes the first of the eight decisions at the root.
+        self.size = int((levels[0].zeros + levels[0].ones)[:1].sum())
+
+    def reader(self) -> TreeReader:
+        return TreeReader(self.short, self.keys, self.known, self.left)
+
+
+class TreeReader:
+    """Turns parts of the tree into prediction tables. Tasks get this without the parts."""
+
+    def __init__(self, short: list, keys: np.ndarray, known: np.ndarray, left: np.ndarray):
+        self.short, self.keys, self.known, self.left = short, keys, known, left
+
+    def tables(self, keys: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        levels = _levels(keys, counts)
+        at = np.searchsorted(self.keys, levels[0].keys)
+        return self.short + ct.predictions(levels, self.known[at], self.left[at])[0]
+
+    def unseen(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Tables for parts that training never met."""
+        return self.short + [(np.zeros(0, np.uint64), np.zeros(0, np.float32))] * (ct.DEPTH + 1 - ct.SPLIT)
+
+
+def common_sequences(tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """About ``COMMON_SEQUENCES`` frequent sequences, sorted, and their natural log probabilities.
+
+    Every part gives its most frequent ones, as many as its share of the training text allows.
+    """
+    reader, size, wanted = tree.reader(), tree.size, COMMON_SEQUENCES
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, counts in zip(*(batch.column(c).to_pylist() for c in ("keys", "n"))):
+                keys, counts = unpack(keys, np.uint64), unpack(counts)
+                quota = -(-wanted * int(counts.sum()) // size)
+                chosen = keys[np.sort(np.argsort(-counts, kind="stable")[:quota])]
+                logs = ct.code_lengths(chosen, reader.tables(keys, counts)).astype(np.float32)
+                yield pa.RecordBatch.from_arrays([pa.array([pack(x)], pa.binary()) for x in (chosen, logs)], ["keys", "logs"])
+
+    rows = [(unpack(r[0], np.uint64), unpack(r[1], np.float32)) for r in tree.parts.mapInArrow(run, "keys binary, logs binary").collect()]
+    if not rows:
+        return np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    keys, logs = (np.concatenate(x) for x in zip(*rows))
+    order = np.argsort(keys)
+    return keys[order], logs[order]
+
+
+def _found(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in the sorted ``table``, and whether it does."""
+    if not len(table):
+        return np.zeros(len(keys), dtype=int), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+def score_sequences(tree: Tree, asked: DataFrame, tasks: int) -> DataFrame:
+    """``slice, place, rest``: the log probabilities of the sequences in ``asked``, added up for each text.
+
+    ``asked`` has ``part, slice, texts, keys, owners``. Each part of the tree meets the sequences that ask for it in one
+    task, which reads them one packed row after the other. A text may get several rows.
+    """
+    reader = tree.reader()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, tables = None, reader.unseen()
+        sums: dict[int, np.ndarray] = {}
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            for slice_, total in sums.items():
+                place = np.flatnonzero(total)
+                columns = [np.full(len(place), slice_), place.astype(np.int32), total[place]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "place", "rest"])
+            sums.clear()
+
+        for batch in batches:
+            for own, slice_, texts, keys, values in zip(*(c.to_pylist() for c in batch.columns)):
+                keys, values = unpack(keys, np.uint64), unpack(values)
+                if slice_ is None:
+                    part, tables = own, reader.tables(keys, values)
+                    continue
+                if own != part:
+                    part, tables = own, reader.unseen()
+                if slice_ not in sums:
+                    if sum(map(len, sums.values())) > HELD_TEXTS:
+                        yield from rows()
+                    sums[slice_] = np.zeros(texts)
+                sums[slice_] += np.bincount(values, ct.code_lengths(keys, tables), texts)
+        yield from rows()
+
+    stored = tree.parts.select("part", F.lit(None).cast("long").alias("slice"), F.lit(0).alias("texts"), "keys", F.col("n").alias("owners"))
+    return (
+        stored.unionByName(asked)
+        .repartition(tasks, "part")
+        .sortWithinPartitions("part", F.asc_nulls_first("slice"))
+        .mapInArrow(run, "slice long, place int, rest double")
+    )
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) with models of the rows that are not ``held_out``.
 
-    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``. Texts are lower-cased (A-Z); tokens
-    are words and one end. ``base_score`` adds up the smoothed log10 frequencies of the tokens, ``score`` is the log10
-    probability of the text's bytes and its end under the context tree. Null texts count as empty. Repeated rows score
-    alike. Without any training row every byte is as likely as any other.
+    Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte``. Texts are lower-cased
+    (A-Z); tokens are words and one end. ``base_score`` adds up the smoothed log10 frequencies of the tokens, ``score`` is
+    the log10 probability of the text's bytes and its end under the context tree, and ``bits_per_byte`` the code length
+    that follows from it. Null texts count as empty. Repeated rows score alike. Without any training row every byte is as
+    likely as any other.
     """
     space = Workspace(spark, "text-scores")
     texts = docs.select(
@@ -199,65 +262,118 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
     )
-    counts = space.saved(
-        texts.where("not held_out").select("text").mapInArrow(_counts, "kind int, key long, n long")
-        .groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    training = texts.where("not held_out").select("text")
+    # The tables grow with the input, and so does the number of tasks that share the tree.
+    tasks = min(max(texts.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism), MAX_PARTS)
+    tree = Tree(
+        space.saved(
+            training.mapInArrow(_sequence_counts, "part int, keys binary, n binary")
+            .repartition(tasks, "part")
+            .sortWithinPartitions("part")
+            .mapInArrow(_merged_parts, "part int, keys binary, n binary, nodes binary, zeros binary, ones binary, weighted binary")
+        )
     )
-    tree = build_tree(space, counts.where(F.col("kind") == SEQUENCE).select("key", "n"))
-    words = counts.where(F.col("kind") == WORD).select("key", "n")
+    often, often_logs = common_sequences(tree)
+    words = space.saved(training.mapInArrow(_word_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    n_texts = counts.where(F.col("kind") == TEXT).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n_texts = training.count()
     train_tokens, vocabulary = n_words + n_texts, distinct + (n_texts > 0)
     top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().assign(key=lambda t: t["key"].to_numpy().view(np.uint64))
     top = top.sort_values("key")
     common, common_logs = top["key"].to_numpy(), np.log10(top["n"].to_numpy() + 0.1)
     end_log, scale = float(np.log10(n_texts + 0.1)), float(np.log10(train_tokens + 0.1 * (vocabulary + 1)))
+    schema = pa.schema(
+        [("slice", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("bytes", pa.int64())]
+        + [("n_tokens", pa.int64()), ("known", pa.int64()), ("word_score", pa.float64()), ("log", pa.float64())]
+        + [("rare", pa.list_(pa.int64())), ("part", pa.int32()), ("texts", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary())]
+    )
+
+    def table(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema
+        )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "held_out", "n_tokens", "common_known", "common_score", "score", "rare"]
+        """A row for each text with what common words and sequences give, and packed rows of all other sequences."""
+        slice_, place, held = random.SystemRandom().getrandbits(63), 0, []
+
+        def asked() -> pa.RecordBatch:
+            keys, owners = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(keys, kind="stable")
+            parts, keys, owners = _by_part(keys[order], owners[order])
+            return table(slice=np.full(len(parts), slice_), part=parts, texts=np.full(len(parts), place), keys=keys, owners=owners)
+
         for batch in w.slices(batches, "text"):
             words = w.split(batch.column("text"), lower=True)
-            packed, start = coded_bytes(words)
-            distinct, at = np.unique(packed, return_inverse=True)
-            score = np.add.reduceat(tree.code_lengths(distinct)[at], start[:-1]) / np.log(10)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, words.hash), len(common) - 1)
-                hit = common[at] == words.hash
-            else:
-                at, hit = np.zeros(len(words.hash), dtype=int), np.zeros(len(words.hash), dtype=bool)
+            packed, start = coded_bytes(words.data, words.text_start)
+            order = np.argsort(packed)
+            packed, owner = packed[order], np.repeat(np.arange(batch.num_rows), np.diff(start))[order]
+            at, hit = _found(packed, often)
+            log = np.bincount(owner[hit], often_logs[at[hit]], batch.num_rows)
+            held.append((packed[~hit], owner[~hit] + place))
+            at, hit = _found(words.hash, common)
             known = words.per_text(hit)
-            logs = np.bincount(words.text[hit], common_logs[at[hit]], batch.num_rows)
             rare = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(words.count - known)]).astype(np.int32)),
                 pa.array(words.hash[~hit].view(np.int64)),
             )
-            columns = [words.count + 1, known, logs, score]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *(pa.array(c) for c in columns), rare], names
+            yield table(
+                slice=np.full(batch.num_rows, slice_),
+                place=np.arange(place, place + batch.num_rows),
+                doc_id=batch.column("doc_id"),
+                held_out=batch.column("held_out"),
+                bytes=np.diff(start),
+                n_tokens=words.count + 1,
+                known=known,
+                word_score=np.bincount(words.text[hit], common_logs[at[hit]], batch.num_rows),
+                log=log,
+                rare=rare,
             )
-
-    schema = "doc_id long, held_out boolean, n_tokens long, common_known long, common_score double, score double, rare array<long>"
-    scored = space.saved(texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
+            place += batch.num_rows
+            if sum(len(k) for k, _ in held) > HELD_KEYS:
+                yield asked()
+                slice_, place, held = random.SystemRandom().getrandbits(63), 0, []
+        if held:
+            yield asked()
+
+    # Slices have random names, so what follows must read the stored rows and never make them anew.
+    stored = space.saved(
+        texts.mapInArrow(
+            run,
+            "slice long, place int, doc_id long, held_out boolean, bytes long, n_tokens long, known long, word_score double, "
+            "log double, rare array<long>, part int, texts int, keys binary, owners binary",
+        )
+    )
+    scored = stored.where("part is null").drop("part", "texts", "keys", "owners")
+    asked = stored.where("part is not null").select("part", "slice", "texts", "keys", "owners")
     rare = (
-        scored.select("row", F.explode("rare").alias("key"))
+        scored.select("slice", "place", F.explode("rare").alias("key"))
         .join(words, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1))).alias("rare_score"),
+        .select(
+            "slice",
+            "place",
+            F.col("n").isNotNull().cast("long").alias("rare_known"),
+            F.log10(F.coalesce("n", F.lit(0)) + F.lit(0.1)).alias("rare_score"),
+            F.lit(0.0).alias("rest"),
         )
     )
-    known_end = int(n_texts > 0)
+    sequences = score_sequences(tree, asked, max(tasks // 4, spark.sparkContext.defaultParallelism)).select(
+        "slice", "place", F.lit(0).cast("long").alias("rare_known"), F.lit(0.0).alias("rare_score"), "rest"
+    )
+    sums = rare.unionByName(sequences).groupBy("slice", "place").agg(*(F.sum(c).alias(c) for c in ("rare_known", "rare_score", "rest")))
+    natural = F.col("log") + F.coalesce("rest", F.lit(0.0))
     return (
         scored.drop("rare")
-        .join(rare, "row", "left")
+        .join(sums, ["slice", "place"], "left")
         .select(
             "doc_id",
             "held_out",
             "n_tokens",
-            (F.col("common_known") + F.coalesce("rare_known", F.lit(0)) + known_end).alias("n_known"),
+            (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
             F.lit(train_tokens).cast("long").alias("train_tokens"),
-            (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + end_log - F.col("n_tokens") * scale).alias("base_score"),
-            "score",
+            (F.col("word_score") + F.coalesce("rare_score", F.lit(0.0)) + end_log - F.col("n_tokens") * scale).alias("base_score"),
+            (natural / float(np.log(10))).alias("score"),
+            (-natural / float(np.log(2)) / F.col("bytes")).alias("bits_per_byte"),
         )
     )

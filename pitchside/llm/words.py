@@ -130,14 +130,19 @@ class Words:
         return np.arange(len(self.start))[: max(0, len(self.start) - n + 1)] + n <= last[: max(0, len(last) - n + 1)]
 
 
-def split(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False) -> Words:
-    """Split binary ``texts`` into words; a null text has none. ``lower`` treats A-Z as a-z in the hashes."""
+def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all binary ``texts`` in a row, and where each text begins and the last one ends; null is empty."""
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     content = texts.buffers()[2]
     data = np.frombuffer(content, dtype=np.uint8) if content is not None else np.zeros(0, dtype=np.uint8)
     data = data[offsets[0] : offsets[-1]] if len(offsets) else data[:0]
-    offsets = offsets - offsets[0] if len(offsets) else np.zeros(1, dtype=np.int64)
+    return data, offsets - offsets[0] if len(offsets) else np.zeros(1, dtype=np.int64)
+
+
+def split(texts: pa.Array, separators: np.ndarray = SPACES, lower: bool = False) -> Words:
+    """Split binary ``texts`` into words; a null text has none. ``lower`` treats A-Z as a-z in the hashes."""
+    data, offsets = joined_bytes(texts)
     inside = ~separators[data]
     before, after = np.zeros(len(data) + 1, dtype=bool), np.zeros(len(data) + 1, dtype=bool)
     before[1:], after[:-1] = inside, inside

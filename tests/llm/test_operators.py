@@ -343,12 +343,16 @@ def test_a_byte_seven_places_back_tells_what_follows():
     assert np.exp(logs[[7, 15]]).min() > 0.9
 
 
-def test_scores_from_stored_parts_equal_those_of_one_tree(spark, odd_docs):
+@pytest.mark.parametrize("common", [100, text_scores.COMMON_SEQUENCES])
+def test_scores_from_stored_parts_equal_those_of_one_tree(spark, odd_docs, monkeypatch, common):
+    monkeypatch.setattr(text_scores, "COMMON_SEQUENCES", common)
     got = text_scores.score_texts(spark, odd_docs, F.lit(False)).collect()
     texts = [(r.doc_id, sequences_of(lower(r.text).encode() + b"\xff")) for r in odd_docs.collect()]
     tables = one_tree(np.concatenate([t for _, t in texts]))
     want = {doc_id: context_tree.code_lengths(t, tables).sum() / np.log(10) for doc_id, t in texts}
     assert len(got) == len(texts) and all(r.score == pytest.approx(want[r.doc_id], rel=1e-5) for r in got)
+    sizes = {doc_id: len(t) for doc_id, t in texts}
+    assert all(r.bits_per_byte * sizes[r.doc_id] == pytest.approx(-r.score * np.log2(10)) for r in got)
 
 
 def test_scores_of_held_out_texts_beat_word_frequencies(spark, odd_docs):
