@@ -25,6 +25,8 @@ HELD_KEYS = 1_500_000
 # The most frequent words and byte sequences: lists of fixed length that every scoring task gets.
 COMMON_WORDS = 50_000
 COMMON_SEQUENCES = 2_000_000
+# For so many bytes of training text there is one more task that scores sequences.
+TASK_BYTES = 16 << 20
 # A task that adds up scores passes them on when it holds this many texts.
 HELD_TEXTS = 1_000_000
 # What is left of a sequence after this shift names its part of the tree.
@@ -204,46 +206,75 @@ def _found(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == keys
 
 
-def score_sequences(tree: Tree, asked: DataFrame, tasks: int) -> DataFrame:
+def _slice_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the packed sums of each slice, from rows in order of slices: one row for each text."""
+    slice_, total = None, np.zeros(0)
+
+    def rows() -> pa.RecordBatch:
+        columns = [np.full(len(total), slice_), np.arange(len(total), dtype=np.int32), total]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "place", "rest"])
+
+    for batch in batches:
+        for own, sums in zip(*(c.to_pylist() for c in batch.columns)):
+            sums = unpack(sums, np.float64)
+            if own == slice_:
+                total = total + sums
+                continue
+            if slice_ is not None:
+                yield rows()
+            slice_, total = own, sums
+    if slice_ is not None:
+        yield rows()
+
+
+def score_sequences(tree: Tree, asked: DataFrame) -> DataFrame:
     """``slice, place, rest``: the log probabilities of the sequences in ``asked``, added up for each text.
 
     ``asked`` has ``part, slice, texts, keys, owners``. Each part of the tree meets the sequences that ask for it in one
-    task, which reads them one packed row after the other. A text may get several rows.
+    task, which reads them one packed row after the other.
     """
     reader = tree.reader()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, tables = None, reader.unseen()
+        none = np.zeros(0, np.uint64), np.zeros(0)
+        part, tables, (seen, logs) = None, reader.unseen(), none
         sums: dict[int, np.ndarray] = {}
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for slice_, total in sums.items():
-                place = np.flatnonzero(total)
-                columns = [np.full(len(place), slice_), place.astype(np.int32), total[place]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["slice", "place", "rest"])
-            sums.clear()
+        def rows() -> pa.RecordBatch:
+            packed = [pack(total) for total in sums.values()]
+            return pa.RecordBatch.from_arrays([pa.array(sums.keys(), pa.int64()), pa.array(packed, pa.binary())], ["slice", "sums"])
 
         for batch in batches:
             for own, slice_, texts, keys, values in zip(*(c.to_pylist() for c in batch.columns)):
                 keys, values = unpack(keys, np.uint64), unpack(values)
                 if slice_ is None:
                     part, tables = own, reader.tables(keys, values)
+                    seen, logs = keys, ct.code_lengths(keys, tables)
                     continue
                 if own != part:
-                    part, tables = own, reader.unseen()
+                    part, tables, (seen, logs) = own, reader.unseen(), none
                 if slice_ not in sums:
                     if sum(map(len, sums.values())) > HELD_TEXTS:
-                        yield from rows()
+                        yield rows()
+                        sums.clear()
                     sums[slice_] = np.zeros(texts)
-                sums[slice_] += np.bincount(values, ct.code_lengths(keys, tables), texts)
-        yield from rows()
+                # Most sequences occurred in training, often many times.
+                at, hit = _found(keys, seen)
+                sums[slice_] += np.bincount(values[hit], logs[at[hit]], texts)
+                sums[slice_] += np.bincount(values[~hit], ct.code_lengths(keys[~hit], tables), texts)
+        if sums:
+            yield rows()
 
     stored = tree.parts.select("part", F.lit(None).cast("long").alias("slice"), F.lit(0).alias("texts"), "keys", F.col("n").alias("owners"))
+    tasks = min(max(tree.size // TASK_BYTES, asked.sparkSession.sparkContext.defaultParallelism), MAX_PARTS)
     return (
         stored.unionByName(asked)
         .repartition(tasks, "part")
         .sortWithinPartitions("part", F.asc_nulls_first("slice"))
-        .mapInArrow(run, "slice long, place int, rest double")
+        .mapInArrow(run, "slice long, sums binary")
+        .repartition(tasks, "slice")
+        .sortWithinPartitions("slice")
+        .mapInArrow(_slice_sums, "slice long, place int, rest double")
     )
 
 
@@ -358,7 +389,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataF
             F.lit(0.0).alias("rest"),
         )
     )
-    sequences = score_sequences(tree, asked, max(tasks // 4, spark.sparkContext.defaultParallelism)).select(
+    sequences = score_sequences(tree, asked).select(
         "slice", "place", F.lit(0).cast("long").alias("rare_known"), F.lit(0.0).alias("rare_score"), "rest"
     )
     sums = rare.unionByName(sequences).groupBy("slice", "place").agg(*(F.sum(c).alias(c) for c in ("rare_known", "rare_score", "rest")))
