@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from pitchside.operators import cycles
 from pitchside.operators import quotes as qt
 from pitchside.operators import results as rs
 from pitchside.plans import results
@@ -55,6 +56,40 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     assert before == after
 
 
+def _rates(spark):
+    # Made-up commissions.
+    rows = [("A", "bookmaker", 1.0, 1.0, 1.0, 1.0), ("B", "exchange", 0.95, 1.0, 0.95, 1.0)]
+    return spark.createDataFrame(rows, "venue string, kind string, back_win double, back_lose double, lay_win double, lay_lose double")
+
+
+def _sorted_alerts(*tables):
+    return sorted((tuple(row) for table in tables for row in table.collect()), key=str)
+
+
+def test_polls_landed_out_of_order_alert_as_if_in_order(spark, tmp_path):
+    quotes, rates, root = _quotes(spark), _rates(spark), str(tmp_path)
+    replay = _sorted_alerts(cycles.alerts(quotes, rates, -50.0))
+    # The rows of poll 11 land apart, and every poll lands after a later one.
+    batches = [[5], [2, 4], [1, 3], [6]]
+    for i, ids in enumerate(batches):
+        for _ in range(2):
+            # A repeated batch writes its alerts again, not twice.
+            sq.apply_quote_batch(spark, quotes.where(F.col("quote_id").isin(ids)), i, root, rates, -50.0, max_delay_minutes=210)
+    written, waiting = sq.streamed_alerts(spark, root), sq.waiting_alerts(spark, root, quotes.schema, rates, -50.0)
+    assert _sorted_alerts(written, waiting) == replay
+    assert written.count() > 0 and waiting.count() > 0
+    assert sq.late_rows(spark, root).isEmpty()
+
+
+def test_a_poll_past_its_turn_is_kept_as_late(spark, tmp_path):
+    quotes, rates, root = _quotes(spark), _rates(spark), str(tmp_path)
+    for i, ids in enumerate([[1, 2, 5], [3], [4, 6]]):
+        sq.apply_quote_batch(spark, quotes.where(F.col("quote_id").isin(ids)), i, root, rates, -50.0, max_delay_minutes=60)
+    assert sorted(r.quote_id for r in sq.late_rows(spark, root).collect()) == [3]
+    # The current book takes late polls into account.
+    assert [r.quote_id for r in sq.current_snapshot_rows(spark, root, quotes.schema).collect()] == [4]
+
+
 def test_results_stream_equals_batch_ingest(spark, sf_small, tmp_path):
     lines = t.result_lines(spark, sf_small)
     source, root, checkpoint = str(tmp_path / "src"), str(tmp_path / "root"), str(tmp_path / "ckpt")
