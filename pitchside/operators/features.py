@@ -58,20 +58,24 @@ def _candidates() -> list[tuple[str, str]]:
 CANDIDATES = [name for name, _ in _candidates()]
 
 
-def timeline_windows(timeline: DataFrame) -> DataFrame:
-    """Both sides' window values per timeline row, plus each side's goals (for the targets)."""
+def fold_windows(windows: DataFrame) -> DataFrame:
+    """Both sides' window values per match or fixture, plus each side's goals (for the targets)."""
     cols = (
         ["venue_before", "season_point", "season_cum", "goals_for"]
         + [f"trend_{k}" for k in LAGS]
         + [f"{x}_{s}" for s in LAGS for x in ("lm", "ag", "sc")]
     )
-    return form.fold_sides(form.team_windows(form.team_perspective(timeline)), cols, prefixes=("home_", "away_"))
+    return form.fold_sides(windows, cols, prefixes=("home_", "away_"))
 
 
 def feature_table(timeline: DataFrame, team_ids: DataFrame) -> DataFrame:
     """Warm-up-qualified timeline rows with the candidate features and, for played rows, the targets."""
-    folded = timeline_windows(timeline).where(form.qualifies())
-    rolled = form.rolling_means(folded)
+    folded = fold_windows(form.team_windows(form.team_perspective(timeline)))
+    return model_inputs(form.rolling_means(folded.where(form.qualifies())), team_ids)
+
+
+def model_inputs(rolled: DataFrame, team_ids: DataFrame) -> DataFrame:
+    """The feature table's columns, from qualified matches with all their window values."""
     home_ids = team_ids.select("league", F.col("team").alias("home_team"), F.col("team_id").alias("home_id"))
     away_ids = team_ids.select("league", F.col("team").alias("away_team"), F.col("team_id").alias("away_id"))
     coded = (

@@ -34,17 +34,22 @@ def appended_history(spark: SparkSession, store: str, schema) -> DataFrame:
     return st.read_or_empty(spark, f"{store}/history_appends", schema.add("batch", "string"))
 
 
-def complete_history(spark: SparkSession, base: str, store: str) -> DataFrame:
-    """The stored history and every match ingested under ``store`` so far, in the columns that feature jobs read.
+def ingested_matches(spark: SparkSession, store: str) -> DataFrame:
+    """Every match ingested under ``store`` so far, in the columns that feature jobs read, and its ingest ``batch``.
 
     An ingested match is never one that the history holds; it gets the latest possible ingest time.
     """
-    ingested = appended_history(spark, store, StructType.fromDDL(rs.INGEST_SCHEMA)).select(
+    return appended_history(spark, store, StructType.fromDDL(rs.INGEST_SCHEMA)).select(
         F.xxhash64(*rs.MATCH_KEY).alias("match_id"), "league", "season", "match_date",
         F.lit(None).cast("string").alias("kickoff"), "home_team", "away_team",
         F.col("home_goals").cast("string").alias("home_goals"), F.col("away_goals").cast("string").alias("away_goals"),
-        F.lit("9999-12-31 00:00:00").cast("timestamp").alias("ingested_at"),
+        F.lit("9999-12-31 00:00:00").cast("timestamp").alias("ingested_at"), "batch",
     )
+
+
+def complete_history(spark: SparkSession, base: str, store: str) -> DataFrame:
+    """The stored history and every match ingested under ``store`` so far."""
+    ingested = ingested_matches(spark, store).drop("batch")
     return t.match_history(spark, base).select(*ingested.columns).unionByName(ingested)
 
 

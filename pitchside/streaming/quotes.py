@@ -22,6 +22,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from pitchside.operators import arbitrage, cycles, quotes as qt
 from pitchside.sources import store as st
+from pitchside.sources.store import latest, latest_before
 
 STATE = "state"
 PUBLISHED = "published"
@@ -31,33 +32,6 @@ LATE = "late"
 MAX_DELAY_MINUTES = 60
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not st.path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and name[6:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[6:]))
-    return sorted(out)
-
-
-def latest_before(spark: SparkSession, root: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The committed version of ``root`` with the greatest batch id below ``batch_id`` (empty if none)."""
-    earlier = [v for v in _versions(spark, root) if v < batch_id]
-    if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/batch={earlier[-1]}")
-
-
-def latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    return latest_before(spark, root, 1 << 62, schema)
-
-
 def merge_snapshots(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of each venue's current snapshot after adding ``batch`` to ``state``."""
     rows = state.unionByName(batch).dropDuplicates(["quote_id"])
