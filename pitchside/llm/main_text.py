@@ -1,8 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host are aligned by simple tree matching. A slot of the aligned trees that always holds the same text
-belongs to the host's template; slots that vary hold content. Templates come from a first scan over all pages,
-summed up by host and slot, and a second scan extracts each page's article without them. What names itself as page
+belongs to the host's template; slots that vary hold content. Templates come from a first pass over all pages, grouped by
+host and summed up by slot, and a second pass extracts each page's article without them. What names itself as page
 furniture (menus, adverts, comments and the like) is left out even where it varies, unless its text shows that it holds
 the article: wrappers around a whole article often have such names.
 """
@@ -51,6 +51,8 @@ FEW_WORDS = 20
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 # A slot is template if it has one text in at least this many pages, and this share of the host's.
 MIN_PAGES, MIN_SHARE = 5, 0.5
+# Pages of a larger host are aligned in several groups, whose slots are then summed up.
+GROUP_BYTES = 8 << 20
 ROOT_SLOT = "page"
 _WORD = re.compile(r"[a-z]+")
 # White space by code point; the last entry stands for all higher ones.
@@ -253,31 +255,51 @@ def mark_texts(root: Node) -> None:
 
 
 def _slot_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and slot in a batch: in how many pages it has text, and its least and greatest text mark."""
+    """For each group of pages and slot: in how many pages it has text, and its least and greatest text mark.
+
+    The pages of a group follow one another; its first page is the one that the others are aligned with.
+    """
     names = ["host", "slot", "pages", "low", "high"]
-    for batch in w.slices(batches, "html"):
-        references: dict[str, Node] = {}
-        seen: dict[tuple[str, str], list[int]] = {}
-        for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            page = parse((html or b"").decode("utf-8", "replace"))
+    group: tuple[str, int] | None = None
+    reference = Node("html", {})
+    seen: dict[str, list[int]] = {}
+
+    def rows() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*((group[0], slot, *total) for slot, total in seen.items()))], names)
+
+    for batch in batches:
+        for host, part, html in zip(*(batch.column(c) for c in ("host", "part", "html"))):
+            page = parse((html.as_py() or b"").decode("utf-8", "replace"))
             mark_texts(page)
-            if host not in references:
-                references[host] = page
+            if group != (at := (host.as_py(), part.as_py())):
+                if seen:
+                    yield rows()
+                group, reference, seen = at, page, {}
                 name_slots(page)
-                pairs = match(page, page)[1]
-            else:
-                pairs = match(references[host], page)[1]
             in_page: dict[str, tuple[int, int]] = {}
-            for reference, node in pairs:
+            for slot, node in match(reference, page)[1]:
                 if (mark := node.mark) is not None:
-                    low, high = in_page.get(reference.slot, (mark, mark))
-                    in_page[reference.slot] = (min(low, mark), max(high, mark))
+                    low, high = in_page.get(slot.slot, (mark, mark))
+                    in_page[slot.slot] = (min(low, mark), max(high, mark))
             for slot, (low, high) in in_page.items():
-                total = seen.setdefault((host, slot), [0, low, high])
+                total = seen.setdefault(slot, [0, low, high])
                 total[:] = total[0] + 1, min(total[1], low), max(total[2], high)
-        rows = [(host, slot, *total) for (host, slot), total in seen.items()]
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+    if seen:
+        yield rows()
+
+
+def grouped_by_host(space: Workspace, pages: DataFrame) -> DataFrame:
+    """``host, part, html`` with the pages of a host side by side, in groups of about ``GROUP_BYTES`` each.
+
+    Groups and their order depend on the pages alone, not on how they were partitioned.
+    """
+    size = F.sum(F.coalesce(F.length("html"), F.lit(0)))
+    large = space.saved(pages.groupBy("host").agg(F.ceil(size / GROUP_BYTES).alias("parts")).where("parts > 1"))
+    digest = F.xxhash64("html")
+    part = F.pmod(digest, F.coalesce("parts", F.lit(1)))
+    parted = pages.join(large, "host", "left").select("host", part.alias("part"), digest.alias("digest"), "html")
+    # Equal pages share a digest, so the first page of a group is always the same.
+    return parted.repartition("host", "part").sortWithinPartitions("host", "part", "digest").select("host", "part", "html")
 
 
 def induce_templates(space: Workspace, pages: DataFrame) -> DataFrame:
@@ -286,7 +308,7 @@ def induce_templates(space: Workspace, pages: DataFrame) -> DataFrame:
     A host whose pages are all alike, or that has under ``MIN_PAGES`` pages, has no template.
     """
     slots = (
-        pages.mapInArrow(_slot_texts, "host string, slot string, pages long, low long, high long")
+        grouped_by_host(space, pages).mapInArrow(_slot_texts, "host string, slot string, pages long, low long, high long")
         .groupBy("host", "slot")
         .agg(F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"))
     )

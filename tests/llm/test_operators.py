@@ -282,6 +282,25 @@ def test_main_text_drops_furniture_and_template(spark):
     assert got[20] == got[21] == ""
 
 
+def test_templates_find_the_text_of_pages_without_telling_names(spark, monkeypatch):
+    # Made-up pages of two sites that name nothing: menus, notices and footers are told by their sameness alone.
+    site = "<div class='xa'><div class='xb'>{0} start | {0} shop</div><div class='xc'>{1}</div><div class='xd'>Call {0} now</div></div>"
+    article = lambda i: f"<h2>Story {i}</h2><p>It was day {i}.</p>" + f"<p>More of {i}.</p>" * (i % 3)
+    rows = [(i, f"http://{host}/{i}", site.format(host, article(i))) for i, host in enumerate(["x.org", "y.org"] * 12)]
+    want = {i: "\n\n".join([f"Story {i}", f"It was day {i}."] + [f"More of {i}."] * (i % 3)) for i, _, _ in rows}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+
+    def found(table):
+        return {r.page_id: r.text for r in main_text.extract_main_text(spark, table).collect()}
+
+    for table in (pages.coalesce(1), pages.repartition(24)):
+        assert found(table) == want
+    # A host in several groups has the same template.
+    monkeypatch.setattr(main_text, "GROUP_BYTES", 700)
+    assert found(pages) == want
+    assert main_text.main_text(rows[0][2]) != want[0]
+
+
 @pytest.mark.parametrize(
     "page",
     [
