@@ -52,7 +52,7 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th
 # A slot is template if it has one text in at least this many pages, and this share of the host's.
 MIN_PAGES, MIN_SHARE = 5, 0.5
 # Pages of a larger host are aligned in several groups, whose slots are then summed up.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 1 << 20
 ROOT_SLOT = "page"
 _WORD = re.compile(r"[a-z]+")
 # White space by code point; the last entry stands for all higher ones.
