@@ -3,6 +3,7 @@ filters and column pruning reach the scans."""
 
 import pytest
 
+from pitchside.operators import features
 from pitchside.plans import football, odds, results
 
 
@@ -45,3 +46,20 @@ def test_form_windows_shuffle_once_per_grouping(spark, sf_small):
     three exchanges; the two season rolling means add one each."""
     assert _exchanges(football.venue_lags(spark, sf_small)) <= 3
     assert _exchanges(football.rolling_goals(spark, sf_small)) <= 5
+
+
+def test_features_shuffle_wide_rows_twice_however_many_teams_there_are(spark):
+    """Team rows, their fold and the means by away team are dealt out once each; team numbers too long to broadcast add their own."""
+    match = "match_id long, league string, season string, match_date date, kickoff string, home_team string, away_team string"
+    timeline = spark.createDataFrame([], f"{match}, home_goals int, away_goals int, result string, played int")
+    numbers = spark.createDataFrame([], "league string, team string, team_id int")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for ranged in (False, True):
+            assert plan_text(features.feature_table(timeline, numbers, ranged)).count("Exchange ") == 4
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
