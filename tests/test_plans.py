@@ -3,7 +3,7 @@ filters and column pruning reach the scans."""
 
 import pytest
 
-from pitchside.operators import features
+from pitchside.operators import features, form, tails
 from pitchside.plans import football, odds, results
 
 
@@ -63,3 +63,10 @@ def test_features_shuffle_wide_rows_twice_however_many_teams_there_are(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_tails_of_windowed_rows_need_no_shuffle_of_their_own(spark):
+    match = "match_id long, league string, season string, match_date date, kickoff string, home_team string, away_team string"
+    timeline = spark.createDataFrame([], f"{match}, home_goals int, away_goals int, result string, played int")
+    windows = form.team_windows(form.team_perspective(timeline))
+    assert plan_text(tails.team_tails(windows)).count("Exchange ") == 1
