@@ -416,16 +416,16 @@ def btts_fixtures(spark: SparkSession, base: str, out: str | None = None, ingest
     """For every upcoming fixture whether both teams will score, and with what probability, by stored networks.
 
     A folder ``out`` that already holds networks is scored with as it is, with its team numbers; without one, they are fitted
-    first. The predictions are stored under ``<out>/btts_predictions``.
+    first, and the fixtures of their feature table are scored. The predictions are stored under ``<out>/btts_predictions``.
     """
     out = out or run_folder(spark, "btts_fixtures")
     if not st.path_exists(spark, f"{out}/networks"):
         features = stored_features(spark, base, out, ingested)
         store_team_numbers(features, out)
         train_btts_on(spark, features, out)
-    numbers = spark.read.parquet(f"{out}/team_numbers")
-    fixtures = features_frame(spark, base, team_ids=numbers, ingested=ingested).where(F.col("played") == 0)
-    scores = nets.score_networks(fixtures.select(*PREDICTION_KEY, *ft.CANDIDATES), spark.read.parquet(f"{out}/networks"), "btts_prob")
+    else:
+        features = features_frame(spark, base, team_ids=spark.read.parquet(f"{out}/team_numbers"), ingested=ingested)
+    scores = nets.score_networks(features.where(F.col("played") == 0).select(*PREDICTION_KEY, *ft.CANDIDATES), spark.read.parquet(f"{out}/networks"), "btts_prob")
     found = scores.select(*PREDICTION_KEY, (F.col("btts_prob") > 0.5).cast("int").alias("btts"), "btts_prob")
     return replace_leagues(spread_by_league(found, "match_date"), f"{out}/btts_predictions").select(*found.columns)
 
