@@ -127,3 +127,13 @@ def test_a_match_seen_again_keeps_its_first_line(spark, tmp_path):
     assert found == {"A": 4, "C": 1}
     # A batch writes the matches that it touches, and no others.
     assert [spark.read.parquet(p).count() for p in written] == [1, 2, 1]
+
+
+def test_matches_seen_are_kept_on_disk(spark, sf_small, tmp_path):
+    t = results.t
+    lines, before = t.result_lines(spark, sf_small), spark.conf.get(sr.STATE_STORE)
+    lines.limit(0).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    tables = t.leagues(spark, sf_small), t.team_aliases(spark, sf_small), t.match_history(spark, sf_small)
+    sr.run_results_stream(spark, str(tmp_path / "landing"), lines.schema, str(tmp_path), str(tmp_path / "checkpoint"), *tables)
+    assert sr.ROCKSDB in (tmp_path / "checkpoint/matches/offsets/0").read_text()
+    assert spark.conf.get(sr.STATE_STORE) == before
