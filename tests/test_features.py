@@ -1,5 +1,7 @@
 """The feature table against the reference SQL of its parts, and correlation, selection, split and accuracy by hand."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from compare import duckdb_rows
 from pitchside.operators import features as ft
 from pitchside.plans import models, reference_sql
+from pitchside.session import checkpoint_root
 
 PARTS = ("form_points", "season_form_total", "venue_lags", "season_venue_points", "rolling_goals", "rolling_opponent_goals")
 
@@ -71,3 +74,9 @@ def test_accuracy_counts_right_labels_by_league(spark):
         ("x", "wdw"): (0.5, 2), ("x", "dc"): (0.5, 2), ("x", "ou25"): (0.5, 2),
         ("y", "wdw"): (1.0, 1), ("y", "dc"): (1.0, 1), ("y", "ou25"): (0.0, 1),
     }
+
+
+def test_stored_steps_change_no_feature_and_leave_nothing_behind(spark, sf_small, features):
+    made = sorted(map(str, models.features_frame(spark, sf_small).select(*features.columns).collect()))
+    assert made == sorted(map(str, features.collect()))
+    assert not list(Path(checkpoint_root(spark)).glob("pitchside/steps-*"))

@@ -1,10 +1,12 @@
 """Session helpers."""
 
 import os
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import functions as F
 
-from pitchside.session import SHUFFLE_CLEANUP, brief_shuffles
+from pitchside.session import SHUFFLE_CLEANUP, brief_shuffles, stored_steps
 
 
 def shuffle_files(spark) -> int:
@@ -20,3 +22,12 @@ def test_steps_leave_no_shuffle_files(spark, tmp_path):
     assert shuffle_files(spark) <= before
     assert spark.conf.get(SHUFFLE_CLEANUP) == setting
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 7
+
+
+def test_only_the_last_steps_keep_their_rows(spark):
+    with stored_steps(spark, held=2) as store:
+        steps = [store(spark.range(n)) for n in (1, 2, 3)]
+        folders = [Path(unquote(urlparse(s.inputFiles()[0]).path)).parent for s in steps]
+        assert [f.exists() for f in folders] == [False, True, True]
+        assert [s.count() for s in steps[1:]] == [2, 3]
+    assert not folders[-1].parent.exists()
