@@ -67,7 +67,8 @@ def features_of_tables(
     timeline = fx.match_timeline(clean, fixtures)
     if team_ids is None:
         team_ids = teams.team_dictionary(history.counted_names(match_history), fixtures)
-    return ft.feature_table(timeline, team_ids, store is not None, store=store)
+    partitions = t.parts_of(match_history.select("match_id", "league", "season", "match_date", "kickoff", "home_team", "away_team", "home_goals", "away_goals"))
+    return ft.feature_table(timeline, team_ids, store is not None, partitions, store)
 
 
 def features_frame(

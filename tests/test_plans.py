@@ -1,10 +1,13 @@
 """Plan shape: no Python UDF, no cartesian product and no single-partition window on the hot paths, and
 filters and column pruning reach the scans."""
 
+import re
+
 import pytest
 
 from pitchside.operators import features, form, tails
-from pitchside.plans import football, odds, results
+from pitchside.plans import football, models, odds, results
+from pitchside.sources import tables
 
 
 def plan_text(df):
@@ -34,8 +37,6 @@ def test_fixture_window_filter_is_pushed_to_the_scan(spark, sf_small):
 
 
 def _exchanges(df):
-    import re
-
     df.write.format("noop").mode("overwrite").save()
     text = df._jdf.queryExecution().executedPlan().toString()
     return len(re.findall(r"Exchange (hashpartitioning|rangepartitioning|SinglePartition|RoundRobinPartitioning)", text))
@@ -70,3 +71,11 @@ def test_tails_of_windowed_rows_need_no_shuffle_of_their_own(spark):
     timeline = spark.createDataFrame([], f"{match}, home_goals int, away_goals int, result string, played int")
     windows = form.team_windows(form.team_perspective(timeline))
     assert plan_text(tails.team_tails(windows)).count("Exchange ") == 1
+
+
+def test_teams_are_dealt_out_over_more_parts_for_a_longer_history(spark, sf_small, monkeypatch):
+    """Parts that Spark merges by the size of their shuffle files may not fit in memory when they are sorted."""
+    monkeypatch.setattr(tables, "PART_BYTES", 200)
+    text = plan_text(models.train_score_split(spark, sf_small))
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(league#\d+, \w*team#\d+, (\d+)\), REPARTITION_BY_NUM", text)]
+    assert len(parts) == 3 and min(parts) > 8
